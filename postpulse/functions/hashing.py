@@ -1,0 +1,147 @@
+"""Feature hashing of tokens, identical to the hashed term frequencies of Spark MLlib.
+
+A token's bucket is the MurmurHash3 x86 32-bit hash (seed 42) of its UTF-8 bytes,
+read as a signed 32-bit integer, taken modulo the number of buckets as a non-negative
+remainder. Spark SQL's ``hash`` uses a different tail step for strings, so it cannot
+serve here; instead an Arrow UDF hashes a whole batch of token lists with vectorized
+NumPy arithmetic (one loop step per 4-byte block position, over all tokens at once).
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Ship this module's code with the UDFs, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SEED = 42
+NUM_FEATURES = 10000
+
+_C1 = np.uint32(0xCC9E2D51)
+_C2 = np.uint32(0x1B873593)
+
+
+def _rotl(x: np.ndarray, r: int) -> np.ndarray:
+    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
+
+
+def _fmix(h: np.ndarray) -> np.ndarray:
+    h ^= h >> np.uint32(16)
+    h *= np.uint32(0x85EBCA6B)
+    h ^= h >> np.uint32(13)
+    h *= np.uint32(0xC2B2AE35)
+    h ^= h >> np.uint32(16)
+    return h
+
+
+def murmur3_utf8(strings: pa.Array, seed: int = SEED) -> np.ndarray:
+    """Signed 32-bit MurmurHash3 x86 of each string's UTF-8 bytes (nulls hash as empty)."""
+    arr = strings.cast(pa.large_binary())
+    n = len(arr)
+    if n == 0:
+        return np.zeros(0, dtype=np.int32)
+    bufs = arr.buffers()
+    offsets = np.frombuffer(bufs[1], dtype=np.int64)[arr.offset: arr.offset + n + 1]
+    data = np.frombuffer(bufs[2], dtype=np.uint8) if bufs[2] is not None else np.zeros(0, dtype=np.uint8)
+    data = np.concatenate([data, np.zeros(4, dtype=np.uint8)])
+    starts = offsets[:-1]
+    lengths = (offsets[1:] - starts).astype(np.int64)
+    nblocks = lengths // 4
+    h = np.full(n, seed, dtype=np.uint32)
+    with np.errstate(over="ignore"):
+        for j in range(int(nblocks.max())):
+            idx = np.nonzero(nblocks > j)[0]
+            pos = starts[idx] + 4 * j
+            k = (
+                data[pos].astype(np.uint32)
+                | (data[pos + 1].astype(np.uint32) << np.uint32(8))
+                | (data[pos + 2].astype(np.uint32) << np.uint32(16))
+                | (data[pos + 3].astype(np.uint32) << np.uint32(24))
+            )
+            k = _rotl(k * _C1, 15) * _C2
+            hh = _rotl(h[idx] ^ k, 13)
+            h[idx] = hh * np.uint32(5) + np.uint32(0xE6546B64)
+        tail = lengths & 3
+        tail_start = starts + 4 * nblocks
+        k1 = np.zeros(n, dtype=np.uint32)
+        for t in (3, 2, 1):
+            sel = tail >= t
+            k1[sel] ^= data[tail_start[sel] + (t - 1)].astype(np.uint32) << np.uint32(8 * (t - 1))
+        has_tail = tail > 0
+        k1 = _rotl(k1 * _C1, 15) * _C2
+        h[has_tail] ^= k1[has_tail]
+        h ^= lengths.astype(np.uint32)
+        h = _fmix(h)
+    return h.view(np.int32)
+
+
+def _list_parts(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Flattened values and row offsets (relative to the flattened values) of a list array."""
+    if not isinstance(tokens, (pa.ListArray, pa.LargeListArray)):
+        tokens = tokens.cast(pa.list_(pa.string()))
+    offsets = np.asarray(tokens.offsets.to_numpy(zero_copy_only=False), dtype=np.int64)
+    values = tokens.values.slice(int(offsets[0]), int(offsets[-1] - offsets[0]))
+    return values, offsets - offsets[0]
+
+
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def token_hashes(tokens: pa.Array) -> pa.Array:
+    """The signed MurmurHash3 of every token of each token list, in order."""
+    values, offsets = _list_parts(tokens)
+    hashes = pa.array(murmur3_utf8(values), type=pa.int32())
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), hashes, mask=tokens.is_null())
+
+
+def bucket_counts(hashes: np.ndarray, offsets: np.ndarray, num_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per row, the distinct buckets (ascending) and their counts, plus new row offsets."""
+    n_rows = len(offsets) - 1
+    row_of = np.repeat(np.arange(n_rows, dtype=np.int64), np.diff(offsets))
+    buckets = np.mod(hashes.astype(np.int64), num_features)
+    keys, counts = np.unique(row_of * num_features + buckets, return_counts=True)
+    rows = keys // num_features
+    new_offsets = np.zeros(n_rows + 1, dtype=np.int32)
+    np.cumsum(np.bincount(rows, minlength=n_rows), out=new_offsets[1:])
+    return (keys % num_features).astype(np.int32), counts.astype(np.float64), new_offsets
+
+
+def _term_frequency_udf(num_features: int):
+    out_type = pa.struct([("bucket", pa.int32()), ("tf", pa.float64())])
+
+    @F.arrow_udf(T.ArrayType(T.StructType([
+        T.StructField("bucket", T.IntegerType()), T.StructField("tf", T.DoubleType())])))
+    def term_frequencies(tokens: pa.Array) -> pa.Array:
+        values, offsets = _list_parts(tokens)
+        buckets, counts, new_offsets = bucket_counts(murmur3_utf8(values), offsets, num_features)
+        items = pa.StructArray.from_arrays([pa.array(buckets), pa.array(counts)], fields=list(out_type))
+        return pa.ListArray.from_arrays(pa.array(new_offsets), items, mask=tokens.is_null())
+
+    return term_frequencies
+
+
+_TF_UDFS: dict[int, object] = {}
+
+
+def term_frequencies(tokens: Column | str, num_features: int = NUM_FEATURES) -> Column:
+    """``array<struct<bucket, tf>>``: for each bucket holding tokens of the row, how many."""
+    if num_features not in _TF_UDFS:
+        _TF_UDFS[num_features] = _term_frequency_udf(num_features)
+    tokens = F.col(tokens) if isinstance(tokens, str) else tokens
+    return _TF_UDFS[num_features](tokens)
+
+
+def buckets_of(hashes: Column, num_features: int = NUM_FEATURES) -> Column:
+    """Non-negative bucket of each hash in an array."""
+    return F.transform(hashes, lambda h: F.pmod(h, F.lit(num_features)))
+
+
+def token_buckets(tokens: Column | str, num_features: int = NUM_FEATURES) -> Column:
+    """Bucket of every token of a token list, in order."""
+    tokens = F.col(tokens) if isinstance(tokens, str) else tokens
+    return buckets_of(token_hashes(tokens), num_features)

@@ -55,9 +55,12 @@ class Lexicon:
     def labels(self) -> tuple[str, ...]:
         return tuple(r.label for r in self.rules)
 
-    def label(self, text: Column | str, match: str = SUBSTRING) -> Column:
-        """The label of ``text``; null text gets the default label."""
-        return label_column(self, text, match)
+    def label(self, text: Column | str, match: str = SUBSTRING, lowered: bool = False) -> Column:
+        """The label of ``text``; null text gets the default label.
+
+        Pass ``lowered=True`` when ``text`` is already lower-cased (see ``with_lowered``).
+        """
+        return label_column(self, text, match, lowered)
 
 
 def _col(c: Column | str) -> Column:
@@ -70,32 +73,72 @@ def word_pattern(terms: tuple[str, ...] | list[str]) -> str:
     return f"(?<!{WORD_CHAR})(?:{alternatives})(?!{WORD_CHAR})"
 
 
-def contains_any(lowered: Column, terms: tuple[str, ...] | list[str], match: str = SUBSTRING) -> Column:
-    """True when the (already lower-cased) text holds any of ``terms``."""
+def is_single_word(term: str) -> bool:
+    """True when every character of ``term`` is a letter, digit or underscore."""
+    return bool(term) and all(ch.isalnum() or ch == "_" for ch in term)
+
+
+def word_runs(lowered: Column) -> Column:
+    """Maximal runs of letters, digits and underscores of a lower-cased text.
+
+    A single-word term stands as a whole word exactly when it equals one of these runs.
+    """
+    return F.split(lowered, WORD_CHAR.replace("[", "[^", 1) + "+")
+
+
+def contains_any(
+    lowered: Column,
+    terms: tuple[str, ...] | list[str],
+    match: str = SUBSTRING,
+    words: Column | None = None,
+) -> Column:
+    """True when the (already lower-cased) text holds any of ``terms``.
+
+    Whole-word tests of single-word terms are a hashed overlap of the text's word runs
+    (``words``, computed once per row by the caller) with the term set; only terms
+    holding other characters, such as phrases, need a regular expression.
+    """
     if not terms:
         return F.lit(False)
     if match == SUBSTRING:
         return functools.reduce(operator.or_, [lowered.contains(t) for t in terms])
-    if match == WORD:
-        return lowered.rlike(word_pattern(terms))
-    raise ValueError(f"match must be {SUBSTRING!r} or {WORD!r}, not {match!r}")
+    if match != WORD:
+        raise ValueError(f"match must be {SUBSTRING!r} or {WORD!r}, not {match!r}")
+    single = [t for t in terms if is_single_word(t)]
+    phrases = [t for t in terms if not is_single_word(t)]
+    tests = []
+    if single:
+        words = word_runs(lowered) if words is None else words
+        tests.append(F.arrays_overlap(words, F.array(*[F.lit(t) for t in single])))
+    if phrases:
+        tests.append(lowered.rlike(word_pattern(phrases)))
+    return functools.reduce(operator.or_, tests)
+
+
+LOWERED = "_lowered"
+
 
+def with_lowered(df: DataFrame, text_col: str = "text", out_col: str = LOWERED) -> DataFrame:
+    """Append the lower-cased text as its own column.
 
-def term_hit(lowered: Column, term: str, match: str = SUBSTRING) -> Column:
-    """True when the (already lower-cased) text holds ``term``; false for null text."""
-    return F.coalesce(contains_any(lowered, [term], match), F.lit(False))
+    Labels test many terms against the same text; a separate projection makes Spark
+    lower-case each text once instead of once per term (subexpression elimination
+    stops at the short-circuit ``OR`` and ``CASE`` branches).
+    """
+    return df.withColumn(out_col, F.lower(F.col(text_col)))
 
 
-def label_column(lexicon: Lexicon, text: Column | str, match: str = SUBSTRING) -> Column:
+def label_column(lexicon: Lexicon, text: Column | str, match: str = SUBSTRING, lowered: bool = False) -> Column:
     """``CASE`` over the lexicon's labels in priority order, never null."""
     rules = list(lexicon.rules)
     # Trailing labels equal to the fallback can never change the result.
     while rules and rules[-1].label == lexicon.default:
         rules.pop()
-    lowered = F.lower(_col(text))
+    lower_text = _col(text) if lowered else F.lower(_col(text))
+    words = word_runs(lower_text) if match == WORD else None
     result = None
     for rule in rules:
-        cond = contains_any(lowered, rule.terms, match)
+        cond = contains_any(lower_text, rule.terms, match, words)
         result = F.when(cond, F.lit(rule.label)) if result is None else result.when(cond, F.lit(rule.label))
     if result is None:
         return F.lit(lexicon.default)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.functions.lexicon import Lexicon, load_lexicons
+from postpulse.functions.lexicon import LOWERED, Lexicon, load_lexicons, with_lowered
 from postpulse.operators.trends import with_post_day
 from postpulse.sources import tables
 
@@ -28,9 +28,10 @@ def labelled_posts(
 ) -> DataFrame:
     """``raw_posts`` with the requested labels of its raw text and, optionally, its UTC day."""
     posts = tables.raw_posts(spark, tables_dir)
-    lex = lexicons(spark, tables_dir) if tasks else {}
-    for task in tasks:
-        posts = posts.withColumn(task, lex[task].label(text_col, match))
+    if tasks:
+        lex = lexicons(spark, tables_dir)
+        posts = with_lowered(posts, text_col)
+        posts = posts.withColumns({task: lex[task].label(LOWERED, match, lowered=True) for task in tasks}).drop(LOWERED)
     if with_day:
         posts = with_post_day(posts)
     return posts
