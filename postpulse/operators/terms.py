@@ -12,30 +12,35 @@ from postpulse.functions.lexicon import LOWERED, is_single_word, with_lowered, w
 def term_hits(posts: DataFrame, terms: DataFrame, text_col: str = "text") -> DataFrame:
     """For every lexicon row, the posts holding its term as a substring and as a whole word.
 
-    Each post yields the list of distinct terms it contains and, among them, those that
-    stand as whole words; the lists are exploded and counted per term with map-side
-    partial counts, so the shuffle carries at most one row per term and partition. The
-    per-term counts are joined back to the (small) lexicon, terms without hits at 0.
+    One pass: a single global aggregation carries two conditional counts per distinct
+    term, merged from per-task partial counts, so nothing but counts is shuffled. Spark
+    generates each count in its own small method, which keeps every one of them
+    JIT-compiled however long the lexicon is. The one result row is unpivoted and joined
+    back to the (small) lexicon, terms without hits at 0. Whole-word tests of
+    single-word terms look the term up in the post's word runs, computed once per post;
+    phrase terms use a regular expression, only where the substring test already hit.
     """
     distinct_terms = sorted({r.term for r in terms.select("term").distinct().collect() if r.term is not None})
-    posts = with_lowered(posts, text_col)
-    lowered = F.col(LOWERED)
-    single = [t for t in distinct_terms if is_single_word(t)]
-    phrases = [t for t in distinct_terms if not is_single_word(t)]
-    hits = F.array_compact(F.array(*[F.when(lowered.contains(t), F.lit(t)) for t in distinct_terms]))
-    whole = F.array_compact(F.array(
-        *([F.array_intersect(word_runs(lowered), F.array(*[F.lit(t) for t in single]))] if single else []),
-        *[F.array(F.when(lowered.contains(t) & lowered.rlike(word_pattern([t])), F.lit(t))) for t in phrases],
-    ).cast("array<array<string>>")) if distinct_terms else F.array().cast("array<array<string>>")
-    per_post = posts.select(hits.alias("_hits"), F.flatten(whole).alias("_whole"))
-    per_term = (
-        per_post.select(F.explode("_hits").alias("term"), "_whole")
-        .groupBy("term")
-        .agg(
-            F.count(F.lit(1)).alias("n_posts"),
-            F.count(F.when(F.array_contains("_whole", F.col("term")), F.lit(1))).alias("n_words"),
+    if not distinct_terms:
+        return terms.select("term_id", "task", "label", "term").withColumns(
+            {"n_posts": F.lit(0).cast("bigint"), "n_words": F.lit(0).cast("bigint")}
         )
-    )
+    posts = with_lowered(posts.select(text_col), text_col)
+    posts = posts.withColumn("_words", word_runs(F.col(LOWERED)))
+    lowered, words = F.col(LOWERED), F.col("_words")
+    aggs = []
+    for i, term in enumerate(distinct_terms):
+        sub = lowered.contains(term)
+        whole = F.array_contains(words, term) if is_single_word(term) else lowered.rlike(word_pattern([term]))
+        aggs.append(F.count(F.when(sub, F.lit(1))).alias(f"s{i}"))
+        aggs.append(F.count(F.when(sub & whole, F.lit(1))).alias(f"w{i}"))
+    totals = posts.agg(*aggs)
+    per_term = totals.select(
+        F.explode(F.array(*[
+            F.struct(F.lit(t).alias("term"), F.col(f"s{i}").alias("n_posts"), F.col(f"w{i}").alias("n_words"))
+            for i, t in enumerate(distinct_terms)
+        ])).alias("h")
+    ).select("h.*")
     return terms.join(F.broadcast(per_term), "term", "left").select(
         "term_id", "task", "label", "term",
         F.coalesce("n_posts", F.lit(0)).cast("bigint").alias("n_posts"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.sources.schemas import SCHEMAS
 
@@ -27,12 +28,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Hash-repartition a scan that yields fewer partitions than the cluster has cores.
+
+    Parquet splits follow row groups, so a small table written as one row group is read
+    by a single task however many splits are planned, and every per-row text operator
+    downstream then runs on one core. Spreading such a scan over the cores costs one
+    shuffle of a small table; a large input already yields many partitions and is left
+    as it is. Hashing on high-cardinality keys keeps the layout deterministic on retry.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target * 2, *[F.col(k) for k in keys])
+
+
 def raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_posts")
+    return spread(read_table(spark, tables_dir, "raw_posts"), ("id", "ingested_at"))
 
 
 def predict_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "predict_requests")
+    return spread(read_table(spark, tables_dir, "predict_requests"), ("request_id", "requested_at"))
 
 
 def lexicon_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
