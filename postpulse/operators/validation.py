@@ -48,36 +48,44 @@ def late_rows(
     earlier, minus ``delay``; the row is late when its event time is below the mark.
     Rows with a null event time are left out and do not move the mark.
 
-    This is a running maximum in arrival order, computed without a global sort: rows
-    are cut into fixed arrival-time buckets; the maximum of every bucket and the
-    running maximum over earlier buckets come from a table with one row per bucket,
-    and the running maximum inside a bucket comes from a window partitioned by bucket.
+    This is a running maximum in arrival order, computed without a global sort:
+
+    1. rows collapse to one row per distinct arrival instant (map-side partial max), so
+       any number of rows landing at the same instant cost one row from here on;
+    2. instants are cut into fixed arrival-time buckets; the running maximum over
+       earlier buckets comes from a table with one row per bucket, and the running
+       maximum inside a bucket from a window partitioned by bucket;
+    3. each row picks up the mark of its instant through an equi-join, where adaptive
+       execution splits an instant holding a large share of the rows.
     """
-    micros = F.unix_micros(F.col(arrival_col))
-    rows = (
-        posts.filter(F.col(event_col).isNotNull())
-        .withColumn("_arrival", micros)
+    rows = posts.filter(F.col(event_col).isNotNull()).withColumn("_arrival", F.unix_micros(F.col(arrival_col)))
+    instants = (
+        rows.groupBy("_arrival").agg(F.max(event_col).alias("_instant_max"))
         .withColumn("_bucket", F.floor(F.col("_arrival") / F.lit(bucket_seconds * 1_000_000)))
     )
-    per_bucket = rows.groupBy("_bucket").agg(F.max(event_col).alias("_bucket_max"))
-    earlier_buckets = per_bucket.select(
-        "_bucket",
-        F.max("_bucket_max").over(
-            Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("_before_bucket"),
+    earlier_buckets = (
+        instants.groupBy("_bucket").agg(F.max("_instant_max").alias("_bucket_max"))
+        .select(
+            "_bucket",
+            F.max("_bucket_max").over(
+                Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+            ).alias("_before_bucket"),
+        )
     )
-    in_bucket = Window.partitionBy("_bucket").orderBy("_arrival").rangeBetween(Window.unboundedPreceding, -1)
-    with_mark = (
-        rows.withColumn("_in_bucket", F.max(event_col).over(in_bucket))
+    in_bucket = Window.partitionBy("_bucket").orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (
+        instants.withColumn("_in_bucket", F.max("_instant_max").over(in_bucket))
         .join(earlier_buckets, "_bucket", "left")
-        .withColumn(
-            "mark",
-            F.greatest(F.col("_in_bucket"), F.col("_before_bucket")) - F.expr(f"INTERVAL {delay}"),
+        .select(
+            "_arrival",
+            (F.greatest(F.col("_in_bucket"), F.col("_before_bucket")) - F.expr(f"INTERVAL {delay}")).alias("mark"),
         )
+        .filter(F.col("mark").isNotNull())
     )
     return (
-        with_mark.filter(F.col("mark").isNotNull() & (F.col(event_col) < F.col("mark")))
-        .drop("_arrival", "_bucket", "_in_bucket", "_before_bucket")
+        rows.join(marks, "_arrival")
+        .filter(F.col(event_col) < F.col("mark"))
+        .drop("_arrival")
     )
 
 

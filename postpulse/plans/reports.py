@@ -8,7 +8,7 @@ after the tables; the tests compare both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.operators import trends
@@ -310,3 +310,37 @@ PREVIEW_POSTS_SQL = (
     "SELECT * FROM raw_posts ORDER BY id ASC NULLS FIRST, ingested_at ASC NULLS FIRST, target ASC NULLS FIRST, "
     "date ASC NULLS FIRST, flag ASC NULLS FIRST, \"user\" ASC NULLS FIRST, text ASC NULLS FIRST LIMIT 5"
 )
+
+
+def top_authors(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` authors with the most posts, their share of all posts and their sentiment mix.
+
+    Spam accounts that post templated texts in bulk skew every trend; this report shows
+    how much. Posts are counted per author with map-side partial counts (a prolific
+    author costs one partial row per task), the top ``k`` are taken per partition before
+    one merge, and the total comes from a scalar subquery rather than a window.
+    """
+    posts = labelled_posts(spark, tables_dir, ("sentiment",), with_day=False)
+    total = tables.raw_posts(spark, tables_dir).select(F.count(F.lit(1))).scalar()
+    per_user = posts.groupBy("user").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        *[F.count(F.when(F.col("sentiment") == label, F.lit(1))).alias(label.lower())
+          for label in ("Positive", "Negative", "Neutral")],
+    )
+    top = per_user.orderBy(F.col("n_posts").desc(), F.col("user").asc()).limit(k)
+    order = Window.orderBy(F.col("n_posts").desc(), F.col("user").asc())
+    return top.select(
+        F.row_number().over(order).cast("int").alias("rank"), "user", "n_posts",
+        (F.col("n_posts") / total).alias("share"), "positive", "negative", "neutral",
+    )
+
+
+TOP_AUTHORS_SQL = (
+    f"WITH {POSTS_CTE}, u AS (SELECT \"user\", count(*) AS n_posts, "
+    "count(*) FILTER (WHERE sentiment = 'Positive') AS positive, "
+    "count(*) FILTER (WHERE sentiment = 'Negative') AS negative, "
+    "count(*) FILTER (WHERE sentiment = 'Neutral') AS neutral FROM posts GROUP BY \"user\"), "
+    "r AS (SELECT CAST(row_number() OVER (ORDER BY n_posts DESC, \"user\" ASC) AS INTEGER) AS rank, * FROM u) "
+    "SELECT rank, \"user\", n_posts, n_posts / (SELECT count(*) FROM raw_posts) AS share, positive, negative, "
+    "neutral FROM r WHERE rank <= 20"
+)

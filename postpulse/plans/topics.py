@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.lexicon import LOWERED, with_lowered
@@ -69,3 +69,37 @@ TOPIC_SENTIMENT_DISTRIBUTION_SQL = (
     "FROM raw_posts), c AS (SELECT tp.topic, p.sentiment, count(*) AS count FROM tp JOIN p ON p.rid = tp.rid "
     "GROUP BY ALL) SELECT topic, sentiment, count, count / sum(count) OVER (PARTITION BY topic) AS share FROM c"
 )
+
+
+def topic_peak_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest UTC day of each topic (earliest on ties), with its sentiment mix.
+
+    Topic spikes can sit far from the corpus-wide peak. Counts per (topic, day,
+    sentiment) are aggregated first; the per-topic ranking then sorts one row per
+    topic and day.
+    """
+    counts = topic_trend(spark, tables_dir)
+    per_day = counts.groupBy("topic", "day").agg(
+        F.sum("count").alias("count"),
+        *[F.coalesce(F.sum(F.when(F.col("sentiment") == label, F.col("count"))), F.lit(0)).alias(label.lower())
+          for label in ("Positive", "Negative", "Neutral")],
+    )
+    order = Window.partitionBy("topic").orderBy(F.col("count").desc(), F.col("day").asc())
+    return (
+        per_day.withColumn("_rank", F.row_number().over(order))
+        .filter(F.col("_rank") == 1)
+        .select("topic", "day", "count", "positive", "negative", "neutral")
+    )
+
+
+TOPIC_PEAK_DAYS_SQL = (
+    f"WITH {TOPICS_CTE}, p AS (SELECT *, row_number() OVER () AS rid, CAST({posted_at('date')} AS DATE) AS day, "
+    f"{sentiment('text')} AS sentiment FROM raw_posts), "
+    "d AS (SELECT tp.topic, p.day, count(*) AS count, "
+    "count(*) FILTER (WHERE p.sentiment = 'Positive') AS positive, "
+    "count(*) FILTER (WHERE p.sentiment = 'Negative') AS negative, "
+    "count(*) FILTER (WHERE p.sentiment = 'Neutral') AS neutral "
+    "FROM tp JOIN p ON p.rid = tp.rid WHERE p.day IS NOT NULL GROUP BY ALL), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY count DESC, day ASC) AS rk FROM d) "
+    "SELECT topic, day, count, positive, negative, neutral FROM r WHERE rk = 1"
+)

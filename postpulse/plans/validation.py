@@ -52,3 +52,32 @@ LATE_POSTS_SQL = (
     "INTERVAL 1 MICROSECOND PRECEDING) - INTERVAL 1 DAY AS mark FROM p WHERE posted_at IS NOT NULL) "
     "SELECT id, posted_at, ingested_at, mark FROM q WHERE mark IS NOT NULL AND posted_at < mark"
 )
+
+
+def dedup_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per post id: its latest landed copy, how many copies landed and whether codes conflict.
+
+    The latest copy is the largest ``(ingested_at, target, date, flag, user, text)``
+    tuple, so ties resolve the same way on every run. All three aggregates combine
+    map-side, so an id with very many copies sends one partial row per task.
+    """
+    posts = tables.raw_posts(spark, tables_dir)
+    latest = F.max(F.struct("ingested_at", "target", "date", "flag", "user", "text")).alias("_latest")
+    per_id = posts.groupBy("id").agg(
+        latest,
+        F.count(F.lit(1)).alias("n_copies"),
+        (F.size(F.collect_set("target")) > 1).alias("conflicting"),
+    )
+    return per_id.select(
+        F.col("_latest.target").alias("target"), "id", "_latest.date", "_latest.flag", "_latest.user",
+        "_latest.text", "_latest.ingested_at", "n_copies", "conflicting",
+    )
+
+
+DEDUP_POSTS_SQL = (
+    "WITH r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC NULLS LAST, "
+    "target DESC NULLS LAST, date DESC NULLS LAST, flag DESC NULLS LAST, \"user\" DESC NULLS LAST, "
+    "text DESC NULLS LAST) AS rk, count(*) OVER (PARTITION BY id) AS n_copies, "
+    "count(DISTINCT target) OVER (PARTITION BY id) > 1 AS conflicting FROM raw_posts) "
+    "SELECT target, id, date, flag, \"user\", text, ingested_at, n_copies, conflicting FROM r WHERE rk = 1"
+)
