@@ -81,14 +81,16 @@ def run_export_labelled_csv(spark: SparkSession, labelled_path: str, output_path
     csv.write_csv(labelled, output_path, num_files=None if parts >= MIN_EXPORT_PARTS else MIN_EXPORT_PARTS)
 
 
-def _labelled_path(spark: SparkSession, tables_dir: str) -> str:
+def labelled_path(spark: SparkSession, tables_dir: str) -> str:
+    """Run the preprocessing job over ``tables_dir`` into the shared job folder; its location."""
     path = job_dir(spark, "labelled_posts", tables_dir)
     run_enrich_posts(spark, tables_dir, path)
     return path
 
 
-def _cleaned_path(spark: SparkSession, tables_dir: str) -> str:
-    labelled = _labelled_path(spark, tables_dir)
+def cleaned_path(spark: SparkSession, tables_dir: str) -> str:
+    """Run the preprocessing and column-dropping jobs into the shared job folder; the cleaned table's location."""
+    labelled = labelled_path(spark, tables_dir)
     path = job_dir(spark, "cleaned_posts", tables_dir)
     run_drop_identity_columns(spark, labelled, path)
     return path
@@ -96,12 +98,12 @@ def _cleaned_path(spark: SparkSession, tables_dir: str) -> str:
 
 def cleaned_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the preprocessing and column-dropping jobs and read the cleaned table."""
-    return spark.read.schema(CLEANED_POSTS).parquet(_cleaned_path(spark, tables_dir))
+    return spark.read.schema(CLEANED_POSTS).parquet(cleaned_path(spark, tables_dir))
 
 
 def enrich_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled table written by the preprocessing job."""
-    return spark.read.schema(LABELLED_POSTS).parquet(_labelled_path(spark, tables_dir))
+    return spark.read.schema(LABELLED_POSTS).parquet(labelled_path(spark, tables_dir))
 
 
 def drop_identity_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +113,7 @@ def drop_identity_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_labelled_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled table written as CSV and read back with its schema."""
-    labelled = _labelled_path(spark, tables_dir)
+    labelled = labelled_path(spark, tables_dir)
     path = job_dir(spark, "labelled_csv", tables_dir)
     run_export_labelled_csv(spark, labelled, path)
     return csv.read_csv(spark, path, LABELLED_POSTS)
@@ -119,7 +121,7 @@ def export_labelled_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every report table, tagged by report, computed from the cleaned table."""
-    report = run_trend_report(spark, _cleaned_path(spark, tables_dir))
+    report = run_trend_report(spark, cleaned_path(spark, tables_dir))
     return report_rows(report)
 
 

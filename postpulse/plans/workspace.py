@@ -1,8 +1,9 @@
 """Where the named queries keep the tables and models their jobs write.
 
 Jobs write below the shared folder the cluster names in ``spark.checkpoint.dir`` (or the
-session's checkpoint directory), one folder per job and input folder, so a rerun
-replaces the earlier output. A local session with neither set gets a fresh temporary
+session's checkpoint directory), one folder per library version, job and input folder,
+so a rerun replaces the earlier output and a stream resumes only from progress that
+the same code saved. A local session with neither set gets a fresh temporary
 folder, set as its checkpoint directory; on a cluster the setting is required.
 """
 
@@ -14,6 +15,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from postpulse import __version__
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a temporary one only for local sessions."""
@@ -33,4 +36,4 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Output folder of ``job`` run over the tables in ``tables_dir``."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return posixpath.join(shared_dir(spark), "postpulse", job, digest)
+    return posixpath.join(shared_dir(spark), "postpulse", __version__, job, digest)

@@ -37,8 +37,13 @@ def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     shuffle of a small table; a large input already yields many partitions and is left
     as it is. Hashing on high-cardinality keys keeps the layout deterministic on retry.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the RDD layer leave the layout to Spark.
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target * 2, *[F.col(k) for k in keys])
 
