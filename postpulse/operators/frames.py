@@ -1,0 +1,55 @@
+"""Small table operators used by the jobs: column checks, null and blank filters, ordering."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from postpulse.functions.text import is_blank
+
+
+def drop_columns(df: DataFrame, cols=("id", "user", "flag")) -> DataFrame:
+    """Drop columns; names that are absent are ignored."""
+    return df.drop(*cols)
+
+
+def select_columns(df: DataFrame, cols) -> DataFrame:
+    """Keep the named columns, in the given order."""
+    return df.select(*cols)
+
+
+def derive_columns(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Append or replace computed columns in one projection."""
+    return df.withColumns(exprs)
+
+
+def require_columns(df: DataFrame, cols) -> None:
+    """Raise ``ValueError`` naming the first missing column; runs no job."""
+    for name in cols:
+        if name not in df.columns:
+            raise ValueError(f"column {name!r} not found; available: {', '.join(df.columns)}")
+
+
+def drop_null_text(df: DataFrame, col: str = "lemmatized_text") -> DataFrame:
+    """Rows whose text is not null; empty strings stay."""
+    return df.filter(F.col(col).isNotNull())
+
+
+def drop_blank_text(df: DataFrame, col: str = "text") -> DataFrame:
+    """Rows whose text holds a character that is not white space."""
+    return df.filter(~is_blank(col))
+
+
+def filter_dates(df: DataFrame, start: str, end: str, day_col: str = "day") -> DataFrame:
+    """Rows whose day lies in ``[start, end]``; null days drop out."""
+    return df.filter(F.col(day_col).between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+
+
+def order_by_date(df: DataFrame, day_col: str = "day") -> DataFrame:
+    """Ascending day order, for a series that is read in order."""
+    return df.orderBy(F.col(day_col).asc_nulls_first())
+
+
+def preview(df: DataFrame, n: int = 5, order=None) -> DataFrame:
+    """``n`` rows; ordered by ``order`` (a list of columns) when it must be repeatable."""
+    return (df.orderBy(*order) if order else df).limit(n)

@@ -1,0 +1,22 @@
+"""Moving small results between Spark and the caller."""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+# Largest result handed to the caller as a local table.
+MAX_LOCAL_ROWS = 1_000_000
+
+
+def from_texts(spark: SparkSession, texts, col: str = "text") -> DataFrame:
+    """A one-column table of the given texts (for example, texts typed into a form)."""
+    return spark.createDataFrame([(t,) for t in texts], f"`{col}` string")
+
+
+def to_local(df: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> pd.DataFrame:
+    """An aggregated result as a pandas table, after checking that it is small enough."""
+    local = df.limit(max_rows + 1).toPandas()
+    if len(local) > max_rows:
+        raise ValueError(f"result has more than {max_rows} rows; aggregate it further in Spark")
+    return local
