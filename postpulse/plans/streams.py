@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from postpulse.plans.inputs import lexicons
 from postpulse.plans.sql_common import POSTS_CTE
 from postpulse.plans.workspace import job_dir
+from postpulse.sources.tables import table_path
 from postpulse.streaming import posts as streams
 
 
@@ -25,7 +26,16 @@ def _paths(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:
 
 
 def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.read_posts(spark, tables_dir, file_name="raw_posts.parquet")
+    """Stream over the raw_posts table, whether it is one Parquet file or a folder of parts.
+
+    A file stream reads folders, so a single-file table streams from its folder with
+    a file-name filter.
+    """
+    path = table_path(tables_dir, "raw_posts")
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/")):
+        return streams.read_posts(spark, posixpath.dirname(path.rstrip("/")), file_name=posixpath.basename(path))
+    return streams.read_posts(spark, path)
 
 
 def _counts(spark: SparkSession, tables_dir: str, job: str, task: str | None) -> DataFrame:

@@ -88,3 +88,16 @@ def test_watermark_drops_only_late_rows(spark):
     assert (datetime.date(2024, 4, 1), "Positive", 1) in got
     assert (datetime.date(2024, 4, 4), "Positive", 2) in got
     assert all(s != "Negative" for _, s, _ in got)
+
+
+def test_named_stream_reads_a_folder_table(spark, scratch_dir):
+    from postpulse.plans import streams as named
+
+    folder = os.path.join(scratch_dir, "folder_tables")
+    for name in ("raw_posts", "lexicon_terms"):
+        spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet")).repartition(3).write.mode(
+            "overwrite"
+        ).parquet(os.path.join(folder, f"{name}.parquet"))
+    got = named.stream_daily_volume(spark, folder)
+    want = reports.daily_volume(spark, data_dir("sf0.001")).filter(F.col("day").isNotNull())
+    assert rows_of(got.collect()) == rows_of(want.collect())
