@@ -1,6 +1,6 @@
-"""Shared fragments of the DuckDB reference SQL used to test the queries.
+"""Shared fragments of the DuckDB statements that the tests compare the queries with.
 
-Each query module composes its reference SQL from these fragments into a top-level
+Each query module composes its DuckDB statements from these fragments into a top-level
 constant beside the query. The SQL reads the tables as views named after them.
 """
 

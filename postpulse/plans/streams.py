@@ -69,7 +69,7 @@ def stream_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _counts(spark, tables_dir, "stream_daily_volume", None).select("day", F.col("count"))
 
 
-# Reference SQL: the streams end equal to the batch computation.
+# DuckDB statements of the results: the streams end equal to the batch computation.
 STREAM_LABEL_POSTS_SQL = f"WITH {POSTS_CTE} SELECT id, ingested_at, day, sentiment, content_type FROM posts"
 
 STREAM_DAILY_VOLUME_SQL = (
