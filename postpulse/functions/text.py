@@ -45,7 +45,7 @@ def is_blank(text: Column | str) -> Column:
     return text.isNull() | ~text.rlike(r"[^\p{IsWhite_Space}]")
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(text: Column | str, stop_words=()) -> Column:
     """The ``filtered_text`` of a post.
 
     Lower-case, drop URLs (``http://`` or ``https://`` up to the next white space) and
@@ -53,13 +53,22 @@ def clean_text(text: Column | str) -> Column:
     character that is not a letter, combining mark, decimal digit, apostrophe or white
     space into a space, then collapse white-space runs to one space and trim. Null stays
     null; text with nothing left becomes the empty string.
+
+    ``stop_words`` (lower-case words) are removed afterwards, keeping word order. None
+    are removed by default: common stop-word lists hold lexicon terms such as ``i``,
+    ``my``, ``what`` and ``how``.
     """
     t = F.lower(_col(text))
     t = F.regexp_replace(t, URL_PATTERN, "")
     t = F.regexp_replace(t, MENTION_PATTERN, "")
     t = F.regexp_replace(t, NOT_WORD_MATERIAL, " ")
     t = F.regexp_replace(t, WHITE_SPACE + "+", " ")
-    return F.btrim(t, F.lit(" "))
+    t = F.btrim(t, F.lit(" "))
+    stop = sorted(set(stop_words))
+    if not stop:
+        return t
+    kept = F.filter(F.split(t, " "), lambda w: (w != "") & ~w.isin(stop))
+    return F.when(t.isNotNull(), F.array_join(kept, " "))
 
 
 def split_words(text: Column | str) -> Column:

@@ -233,3 +233,11 @@ def test_duplicate_ids_counts(spark):
     df = spark.createDataFrame(rows, "id long, target int, text string")
     got = {r.id: (r.n_rows, r.n_distinct, r.n_targets, r.conflicting) for r in duplicate_ids(df).collect()}
     assert got == {1: (3, 2, 2, True), 2: (2, 1, 1, False)}
+
+
+def test_clean_text_stop_words(spark):
+    from postpulse.functions.text import clean_text
+
+    df = spark.createDataFrame([("The cat, the HAT!",), (None,), ("the",)], "t string")
+    got = [r.c for r in df.select(clean_text("t", stop_words=["the"]).alias("c")).collect()]
+    assert got == ["cat hat", None, ""]
