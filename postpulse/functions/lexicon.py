@@ -32,6 +32,10 @@ MAX_TERMS = 5000
 SUBSTRING = "substring"
 WORD = "word"
 
+# Labels with more terms than this are tested with compact array expressions instead of
+# one OR chain, whose generated method would grow past what the JVM compiles.
+LARGE_LABEL = 64
+
 # Characters that may not touch a whole-word match.
 WORD_CHAR = r"[\p{L}\p{N}_]"
 
@@ -101,6 +105,8 @@ def contains_any(
     if not terms:
         return F.lit(False)
     if match == SUBSTRING:
+        if len(terms) > LARGE_LABEL:
+            return F.exists(F.array(*[F.lit(t) for t in terms]), lambda t: lowered.contains(t))
         return functools.reduce(operator.or_, [lowered.contains(t) for t in terms])
     if match != WORD:
         raise ValueError(f"match must be {SUBSTRING!r} or {WORD!r}, not {match!r}")
@@ -109,7 +115,11 @@ def contains_any(
     tests = []
     if single:
         words = word_runs(lowered) if words is None else words
-        tests.append(F.arrays_overlap(words, F.array(*[F.lit(t) for t in single])))
+        if len(single) > LARGE_LABEL:
+            # One hashed set lookup per word of the text.
+            tests.append(F.exists(words, lambda w: w.isin(single)))
+        else:
+            tests.append(F.arrays_overlap(words, F.array(*[F.lit(t) for t in single])))
     if phrases:
         tests.append(lowered.rlike(word_pattern(phrases)))
     return functools.reduce(operator.or_, tests)

@@ -241,3 +241,22 @@ def test_clean_text_stop_words(spark):
     df = spark.createDataFrame([("The cat, the HAT!",), (None,), ("the",)], "t string")
     got = [r.c for r in df.select(clean_text("t", stop_words=["the"]).alias("c")).collect()]
     assert got == ["cat hat", None, ""]
+
+
+def test_large_lexicon_labels_follow_the_rule(spark):
+    from postpulse.functions.lexicon import LARGE_LABEL, WORD, build_lexicon
+
+    # Made-up lexicon: the real terms plus filler words, so each label exceeds the compact-form limit.
+    real = spark.read.parquet(data_dir("sf0.001") + "/lexicon_terms.parquet").collect()
+    rows = [(r.term_id, r.task, r.label, r.priority, r.term) for r in real]
+    extra = [(10_000 + i, "sentiment", label, prio, f"zz{label.lower()}{i}")
+             for label, prio in (("Positive", 1), ("Negative", 2)) for i in range(LARGE_LABEL + 5)]
+    lexicon = build_lexicon(rows + extra, "sentiment")
+    assert all(len(rule.terms) > LARGE_LABEL for rule in lexicon.rules[:2])
+    texts = EDGE_TEXTS + ["a zznegative3 day", "xzzpositive70x", "zzpositive70"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = df.select("text", lexicon.label("text").alias("s"), lexicon.label("text", WORD).alias("w")).collect()
+    rules = [(rule.label, rule.terms) for rule in lexicon.rules]
+    for r in got:
+        assert r.s == python_label(r.text, rules, "Neutral"), r.text
+        assert r.w == python_label(r.text, rules, "Neutral", by_word=True), r.text
