@@ -26,8 +26,8 @@ def report_tables(
     excluded_types=("Personal",),
 ) -> dict[str, DataFrame]:
     """The report's tables by name, from posts with ``day``, ``sentiment`` and ``content_type``."""
-    counts = (
-        posts.groupBy("day", "sentiment", "content_type").agg(F.count(F.lit(1)).alias("count")).cache()
+    counts = trends.cache_small(
+        posts.groupBy("day", "sentiment", "content_type").agg(F.count(F.lit(1)).alias("count"))
     )
     daily = trends.day_totals(counts)
     window = trends.peak_window_days(daily, days)

@@ -39,6 +39,16 @@ def day_label_counts(posts: DataFrame, label_col: str, day_col: str = DAY) -> Da
     return posts.groupBy(F.col(day_col).alias(DAY), F.col(label_col)).agg(F.count(F.lit(1)).alias(COUNT))
 
 
+def cache_small(counts: DataFrame) -> DataFrame:
+    """Cache a count table whose size is bounded by days and labels, in one partition.
+
+    The final aggregation still runs in parallel; only its few result rows move into a
+    single partition, so the many reads of the cached table each start one task instead
+    of one per shuffle partition (adaptive execution does not coalesce cached plans).
+    """
+    return counts.repartition(1).cache()
+
+
 def day_totals(counts: DataFrame) -> DataFrame:
     """Roll a ``(day, label, count)`` table up to ``(day, count)``."""
     return counts.groupBy(DAY).agg(F.sum(COUNT).alias(COUNT))

@@ -25,7 +25,7 @@ from postpulse.functions.lexicon import LOWERED, with_lowered
 from postpulse.operators.enrich import enrich
 from postpulse.operators.lemmatize import collect_lemmas
 from postpulse.operators.report import report_rows, report_tables
-from postpulse.operators.trends import with_post_day
+from postpulse.operators.trends import cache_small, with_post_day
 from postpulse.plans.inputs import lexicons
 from postpulse.plans.reports import polarity_counts
 from postpulse.plans.workspace import job_dir
@@ -134,7 +134,8 @@ def lemma_label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("sentiment"),
         lex["content_type"].label(LOWERED, lowered=True).alias("raw_content_type"),
         F.col("content_type"),
-    ).agg(F.count(F.lit(1)).alias("count")).cache()
+    ).agg(F.count(F.lit(1)).alias("count"))
+    pairs = cache_small(pairs)
 
     def rollup(task: str, raw: str, enriched: str) -> DataFrame:
         return pairs.groupBy(F.col(raw).alias("raw_label"), F.col(enriched).alias("enriched_label")).agg(
