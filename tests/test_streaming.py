@@ -101,3 +101,14 @@ def test_named_stream_reads_a_folder_table(spark, scratch_dir):
     got = named.stream_daily_volume(spark, folder)
     want = reports.daily_volume(spark, data_dir("sf0.001")).filter(F.col("day").isNotNull())
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_named_streams_rerun_from_checkpoint(spark):
+    from postpulse.plans import streams as named
+
+    tables_dir = data_dir("sf0.001")
+    first = rows_of(named.stream_sentiment_counts(spark, tables_dir).collect())
+    again = rows_of(named.stream_sentiment_counts(spark, tables_dir).collect())
+    assert first == again == rows_of(reports.daily_sentiment_counts(spark, tables_dir).collect())
+    labelled = named.stream_label_posts(spark, tables_dir).count()
+    assert named.stream_label_posts(spark, tables_dir).count() == labelled == tables.raw_posts(spark, tables_dir).count()
