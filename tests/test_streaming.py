@@ -112,3 +112,24 @@ def test_named_streams_rerun_from_checkpoint(spark):
     assert first == again == rows_of(reports.daily_sentiment_counts(spark, tables_dir).collect())
     labelled = named.stream_label_posts(spark, tables_dir).count()
     assert named.stream_label_posts(spark, tables_dir).count() == labelled == tables.raw_posts(spark, tables_dir).count()
+
+
+def test_streaming_job_entry_points(spark):
+    from postpulse.streaming import jobs as stream_jobs
+
+    tables_dir = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="stream-jobs-")
+    landing = os.path.join(work, "landing")
+    stage(spark, tables_dir, landing, 3, 0, 3)
+    lexicon = os.path.join(tables_dir, "lexicon_terms.parquet")
+    streams.run(stream_jobs.counts_job(
+        spark, landing + "/*", lexicon, "content_type", os.path.join(work, "counts"), os.path.join(work, "ck1")
+    ))
+    got = spark.read.parquet(os.path.join(work, "counts")).select("day", "content_type", "count")
+    assert rows_of(got.collect()) == rows_of(reports.daily_content_type_counts(spark, tables_dir).collect())
+    streams.run(stream_jobs.counts_job(
+        spark, landing + "/*", None, None, os.path.join(work, "volume"), os.path.join(work, "ck2")
+    ))
+    volume = spark.read.parquet(os.path.join(work, "volume"))
+    want = reports.daily_volume(spark, tables_dir).filter(F.col("day").isNotNull())
+    assert rows_of(volume.collect()) == rows_of(want.collect())
