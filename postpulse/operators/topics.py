@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 MAX_KEYWORDS = 20000
 
+# Topic lists longer than this are matched with one compact array expression instead of
+# one test per topic, whose generated code would grow past what the JVM compiles.
+LARGE_TOPICS = 64
+
 
 def collect_topics(topics: DataFrame, max_keywords: int = MAX_KEYWORDS) -> dict[str, tuple[str, ...]]:
     """``topic -> keywords`` after normalizing names and keywords."""
@@ -36,10 +40,20 @@ def collect_topics(topics: DataFrame, max_keywords: int = MAX_KEYWORDS) -> dict[
 def match_topics(df: DataFrame, topics: dict[str, tuple[str, ...]], text_col: str = "text", out_col: str = "topic") -> DataFrame:
     """One row per (input row, matching topic); rows matching no topic drop out."""
     lowered = F.lower(F.col(text_col))
+    if not topics:
+        return df.withColumn(out_col, F.lit(None).cast("string")).limit(0)
+    if len(topics) > LARGE_TOPICS:
+        table = F.array(*[
+            F.struct(F.lit(topic).alias("topic"), F.array(*[F.lit(k) for k in keywords]).alias("keywords"))
+            for topic, keywords in topics.items()
+        ])
+        hits = F.transform(
+            F.filter(table, lambda t: F.exists(t["keywords"], lambda k: lowered.contains(k))),
+            lambda t: t["topic"],
+        )
+        return df.withColumn(out_col, F.explode(hits))
     matched = [
         F.when(functools.reduce(operator.or_, [lowered.contains(k) for k in keywords]), F.lit(topic))
         for topic, keywords in topics.items()
     ]
-    if not matched:
-        return df.withColumn(out_col, F.lit(None).cast("string")).limit(0)
     return df.withColumn(out_col, F.explode(F.filter(F.array(*matched), lambda t: t.isNotNull())))

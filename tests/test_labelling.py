@@ -6,7 +6,7 @@ import datetime
 
 import pytest
 import regex
-from conftest import assert_same_rows, data_dir, duck
+from conftest import assert_same_rows, data_dir, duck, rows_of
 
 from postpulse.plans import labelling, topics, validation
 
@@ -260,3 +260,15 @@ def test_large_lexicon_labels_follow_the_rule(spark):
     for r in got:
         assert r.s == python_label(r.text, rules, "Neutral"), r.text
         assert r.w == python_label(r.text, rules, "Neutral", by_word=True), r.text
+
+
+def test_many_topics_match_like_few(spark):
+    from postpulse.operators import topics as topic_ops
+
+    posts = spark.read.parquet(data_dir("odd") + "/raw_posts.parquet").select("id", "text")
+    base = topic_ops.collect_topics(spark.read.parquet(data_dir("odd") + "/topics.parquet"))
+    # Made-up filler topics push the list past the compact-form limit.
+    many = dict(base, **{f"filler{i}": (f"zzfiller{i}",) for i in range(topic_ops.LARGE_TOPICS)})
+    few = rows_of(topic_ops.match_topics(posts, base).select("id", "topic").collect())
+    got = rows_of(topic_ops.match_topics(posts, many).select("id", "topic").collect())
+    assert got == few
