@@ -272,3 +272,23 @@ def test_many_topics_match_like_few(spark):
     few = rows_of(topic_ops.match_topics(posts, base).select("id", "topic").collect())
     got = rows_of(topic_ops.match_topics(posts, many).select("id", "topic").collect())
     assert got == few
+
+
+def test_large_lemma_table_matches_small(spark):
+    from postpulse.operators.lemmatize import LARGE_TABLE, collect_lemmas, lemmatize_text
+
+    lemmas = collect_lemmas(spark.read.parquet(data_dir("odd") + "/lemma_forms.parquet"))
+    # Made-up filler forms push the table past the size where the batch path takes over.
+    large = dict(lemmas, **{f"zzform{i}": f"zzlemma{i}" for i in range(LARGE_TABLE)})
+    posts = labelling.clean_post_text(spark, data_dir("odd"))
+    extra = spark.createDataFrame([(0, "x", "zzform7 was here"), (1, "y", None), (2, "z", "")], "id long, text string, filtered_text string")
+    both = posts.unionByName(extra).select(
+        "id", "filtered_text",
+        lemmatize_text("filtered_text", lemmas).alias("small"),
+        lemmatize_text("filtered_text", large).alias("large"),
+    ).collect()
+    for r in both:
+        if r.filtered_text == "zzform7 was here":
+            assert r.large == "zzlemma7 " + " ".join(lemmas.get(w, w) for w in ["was", "here"])
+        else:
+            assert r.small == r.large, r.filtered_text
