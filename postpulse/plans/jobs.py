@@ -1,7 +1,8 @@
 """Batch jobs with their own entry points, and the named queries that run them.
 
-Each ``run_*`` function takes input and output locations and writes its result,
-replacing any earlier output. The functions named after queries take
+Each ``run_*`` function takes input and output locations and writes its result as a new
+run of the output (see ``postpulse.sources.runs``), which replaces what readers of that
+location see without deleting earlier output. The functions named after queries take
 ``(spark, tables_dir)``, run the jobs into the session's shared job folder and return
 the written table as read back.
 
@@ -29,7 +30,7 @@ from postpulse.operators.trends import cache_small, with_post_day
 from postpulse.plans.inputs import lexicons
 from postpulse.plans.reports import polarity_counts
 from postpulse.plans.workspace import job_dir
-from postpulse.sources import csv, tables
+from postpulse.sources import csv, runs, tables
 from postpulse.sources.schemas import CLEANED_POSTS, IDENTITY_COLUMNS, LABELLED_POSTS
 
 # Smallest number of CSV parts an export is written in.
@@ -43,17 +44,20 @@ def labelled_posts_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich(posts, lexicons(spark, tables_dir), lemmas)
 
 
-def run_enrich_posts(spark: SparkSession, tables_dir: str, output_path: str) -> None:
-    """Preprocessing job: raw posts in, labelled posts out (Parquet, written in parallel)."""
-    labelled_posts_frame(spark, tables_dir).write.mode("overwrite").parquet(output_path)
+def run_enrich_posts(spark: SparkSession, tables_dir: str, output_path: str) -> str:
+    """Preprocessing job: raw posts in, labelled posts out (Parquet, written in parallel).
+
+    Returns the folder of the run written; readers of ``output_path`` see it from then on.
+    """
+    return runs.write_parquet(labelled_posts_frame(spark, tables_dir), output_path)
 
 
 def run_drop_identity_columns(
     spark: SparkSession, labelled_path: str, output_path: str, columns=IDENTITY_COLUMNS
-) -> None:
+) -> str:
     """Second job: the labelled table without identifying columns (absent names are ignored)."""
-    labelled = spark.read.schema(LABELLED_POSTS).parquet(labelled_path)
-    labelled.drop(*columns).write.mode("overwrite").parquet(output_path)
+    labelled = spark.read.schema(LABELLED_POSTS).parquet(runs.latest(spark, labelled_path))
+    return runs.write_parquet(labelled.drop(*columns), output_path)
 
 
 def run_trend_report(spark: SparkSession, cleaned_path: str, output_path: str | None = None) -> dict[str, DataFrame]:
@@ -61,39 +65,41 @@ def run_trend_report(spark: SparkSession, cleaned_path: str, output_path: str |
 
     Returns the tables by name; with ``output_path`` also writes them as one tagged table.
     """
-    cleaned = spark.read.schema(CLEANED_POSTS).parquet(cleaned_path)
+    cleaned = spark.read.schema(CLEANED_POSTS).parquet(runs.latest(spark, cleaned_path))
     report = report_tables(with_post_day(cleaned.select("date", "sentiment", "content_type")))
     if output_path:
-        report_rows(report).write.mode("overwrite").parquet(output_path)
+        runs.write_parquet(report_rows(report), output_path)
     return report
 
 
-def run_polarity_counts(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+def run_polarity_counts(spark: SparkSession, tables_dir: str, output_path: str) -> str:
     """Counts per polarity code as a tab-separated ``code<TAB>count`` file (three rows)."""
     counts = polarity_counts(spark, tables_dir).orderBy("target")
-    counts.coalesce(1).write.mode("overwrite").option("sep", "\t").option("header", "false").csv(output_path)
+    path = runs.new_run(output_path)
+    counts.coalesce(1).write.option("sep", "\t").option("header", "false").csv(path)
+    runs.record_run(spark, output_path, path)
+    return path
 
 
-def run_export_labelled_csv(spark: SparkSession, labelled_path: str, output_path: str) -> None:
+def run_export_labelled_csv(spark: SparkSession, labelled_path: str, output_path: str) -> str:
     """Write the labelled table as a folder of headered CSV files that read back losslessly."""
-    labelled = spark.read.schema(LABELLED_POSTS).parquet(labelled_path)
+    labelled = spark.read.schema(LABELLED_POSTS).parquet(runs.latest(spark, labelled_path))
     parts = labelled.rdd.getNumPartitions()
-    csv.write_csv(labelled, output_path, num_files=None if parts >= MIN_EXPORT_PARTS else MIN_EXPORT_PARTS)
+    path = runs.new_run(output_path)
+    csv.write_csv(labelled, path, num_files=None if parts >= MIN_EXPORT_PARTS else MIN_EXPORT_PARTS)
+    runs.record_run(spark, output_path, path)
+    return path
 
 
 def labelled_path(spark: SparkSession, tables_dir: str) -> str:
-    """Run the preprocessing job over ``tables_dir`` into the shared job folder; its location."""
-    path = job_dir(spark, "labelled_posts", tables_dir)
-    run_enrich_posts(spark, tables_dir, path)
-    return path
+    """Run the preprocessing job over ``tables_dir`` into the shared job folder; the run's location."""
+    return run_enrich_posts(spark, tables_dir, job_dir(spark, "labelled_posts", tables_dir))
 
 
 def cleaned_path(spark: SparkSession, tables_dir: str) -> str:
     """Run the preprocessing and column-dropping jobs into the shared job folder; the cleaned table's location."""
     labelled = labelled_path(spark, tables_dir)
-    path = job_dir(spark, "cleaned_posts", tables_dir)
-    run_drop_identity_columns(spark, labelled, path)
-    return path
+    return run_drop_identity_columns(spark, labelled, job_dir(spark, "cleaned_posts", tables_dir))
 
 
 def cleaned_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,8 +120,7 @@ def drop_identity_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_labelled_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled table written as CSV and read back with its schema."""
     labelled = labelled_path(spark, tables_dir)
-    path = job_dir(spark, "labelled_csv", tables_dir)
-    run_export_labelled_csv(spark, labelled, path)
+    path = run_export_labelled_csv(spark, labelled, job_dir(spark, "labelled_csv", tables_dir))
     return csv.read_csv(spark, path, LABELLED_POSTS)
 
 

@@ -42,8 +42,8 @@ def _counts(spark: SparkSession, tables_dir: str, job: str, task: str | None) ->
     sink, checkpoint = _paths(spark, job, tables_dir)
     lexicon = lexicons(spark, tables_dir)[task] if task else None
     counts = streams.daily_counts_stream(_source(spark, tables_dir), lexicon)
-    streams.run(streams.overwrite_table_each_trigger(counts, sink, checkpoint))
-    return spark.read.parquet(sink)
+    streams.run(streams.publish_each_trigger(counts, sink, checkpoint))
+    return streams.read_counts(spark, sink)
 
 
 def stream_label_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

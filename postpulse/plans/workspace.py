@@ -1,9 +1,9 @@
 """Where the named queries keep the tables and models their jobs write.
 
 Jobs write below the shared folder the cluster names in ``spark.checkpoint.dir`` (or the
-session's checkpoint directory), one folder per library version, job and input folder,
-so a rerun replaces the earlier output and a stream resumes only from progress that
-the same code saved. A local session with neither set gets a fresh temporary
+session's checkpoint directory), one folder per library version, job and input folder.
+A rerun adds a new run that readers see from then on (nothing is deleted), and a stream
+resumes only from progress that the same code saved. A local session with neither set gets a fresh temporary
 folder, set as its checkpoint directory; on a cluster the setting is required.
 """
 

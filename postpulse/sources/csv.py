@@ -30,13 +30,13 @@ READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "nullValue": "\u0000", "mo
 
 
 def write_csv(df: DataFrame, path: str, num_files: int | None = None) -> None:
-    """Replace ``path`` with a folder of headered CSV files, one per partition.
+    """Write a new folder ``path`` of headered CSV files, one per partition.
 
     ``num_files`` repartitions first (a shuffle) when a given number of parts is wanted.
     """
     if num_files is not None:
         df = df.repartition(num_files)
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    df.write.options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

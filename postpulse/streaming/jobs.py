@@ -35,10 +35,10 @@ def label_job(spark, landing: str, lexicon_table: str, sink: str, checkpoint: st
 
 def counts_job(spark, landing: str, lexicon_table: str | None, task: str | None, sink: str, checkpoint: str,
                once: bool = True):
-    """Keep ``sink`` equal to the running posts per UTC day (and label of ``task``)."""
+    """Publish the running posts per UTC day (and label of ``task``) to ``sink`` after each trigger."""
     lexicon = _lexicons(spark, lexicon_table)[task] if task else None
     counts = streams.daily_counts_stream(streams.read_posts(spark, landing), lexicon)
-    return streams.overwrite_table_each_trigger(counts, sink, checkpoint, available_now=once)
+    return streams.publish_each_trigger(counts, sink, checkpoint, available_now=once)
 
 
 def windowed_job(spark, landing: str, lexicon_table: str, sink: str, checkpoint: str, delay: str = "1 day",

@@ -7,8 +7,9 @@ so a stopped query resumes where it left off:
 * labelled rows go to a Parquet file sink, whose commit log makes every row land
   exactly once, even when a batch is replayed after a failure;
 * running counts per UTC day and label are kept as streaming state (one row per day and
-  label, so the state stays small) and each trigger overwrites the sink table with the
-  complete counts, which makes a replayed batch harmless.
+  label, so the state stays small) and each trigger publishes the complete counts as a
+  new run of the sink table (``postpulse.sources.runs``), which makes a replayed batch
+  harmless; ``read_counts`` reads the newest run.
 
 With a watermark, the counts are emitted per finished day window in append mode and
 posts that arrive more than the allowed delay behind the newest post are dropped.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.dates import parse_post_instant, utc_day
 from postpulse.functions.lexicon import LOWERED, Lexicon, with_lowered
+from postpulse.sources import runs
 from postpulse.sources.schemas import RAW_POSTS
 
 
@@ -85,17 +87,22 @@ def append_to_table(stream: DataFrame, sink: str, checkpoint: str, available_now
     return writer.start(sink)
 
 
-def overwrite_table_each_trigger(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Keep ``sink`` equal to the complete result of a streaming aggregation."""
+def publish_each_trigger(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+    """After every trigger, publish the complete result of a streaming aggregation to ``sink``."""
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        runs.write_parquet(batch, sink)
 
     writer = stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def read_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest complete result published to ``sink``."""
+    return spark.read.parquet(runs.latest(spark, sink))
+
+
 def run(query) -> None:
     """Wait for a started query and re-raise its failure, if any."""
     query.awaitTermination()

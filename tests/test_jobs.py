@@ -115,8 +115,7 @@ def test_lemma_label_changes_sum_to_rows(spark, odd_tables):
 
 
 def test_polarity_counts_file(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "polarity")
-    jobs.run_polarity_counts(spark, data_dir("sf0.001"), path)
+    path = jobs.run_polarity_counts(spark, data_dir("sf0.001"), os.path.join(scratch_dir, "polarity"))
     text = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.startswith("part-"))
     lines = [line.split("\t") for line in text.strip().split("\n")]
     assert [code for code, _ in lines] == ["0", "2", "4"]

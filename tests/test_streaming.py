@@ -52,8 +52,8 @@ def test_count_stream_survives_restart(spark):
     for first, last in ((0, 3), (3, 5)):
         stage(spark, tables_dir, landing, 5, first, last)
         counts = streams.daily_counts_stream(streams.read_posts(spark, landing, max_files_per_trigger=2), lexicon)
-        streams.run(streams.overwrite_table_each_trigger(counts, sink, checkpoint))
-    got = spark.read.parquet(sink).select("day", "sentiment", "count")
+        streams.run(streams.publish_each_trigger(counts, sink, checkpoint))
+    got = streams.read_counts(spark, sink).select("day", "sentiment", "count")
     want = reports.daily_sentiment_counts(spark, tables_dir)
     assert rows_of(got.collect()) == rows_of(want.collect())
 
@@ -125,11 +125,11 @@ def test_streaming_job_entry_points(spark):
     streams.run(stream_jobs.counts_job(
         spark, landing + "/*", lexicon, "content_type", os.path.join(work, "counts"), os.path.join(work, "ck1")
     ))
-    got = spark.read.parquet(os.path.join(work, "counts")).select("day", "content_type", "count")
+    got = streams.read_counts(spark, os.path.join(work, "counts")).select("day", "content_type", "count")
     assert rows_of(got.collect()) == rows_of(reports.daily_content_type_counts(spark, tables_dir).collect())
     streams.run(stream_jobs.counts_job(
         spark, landing + "/*", None, None, os.path.join(work, "volume"), os.path.join(work, "ck2")
     ))
-    volume = spark.read.parquet(os.path.join(work, "volume"))
+    volume = streams.read_counts(spark, os.path.join(work, "volume"))
     want = reports.daily_volume(spark, tables_dir).filter(F.col("day").isNotNull())
     assert rows_of(volume.collect()) == rows_of(want.collect())
