@@ -28,10 +28,8 @@ def new_run(base: str) -> str:
 
 def record_run(spark: SparkSession, base: str, path: str) -> None:
     """Append a completed run to the ``_runs`` table of ``base``."""
-    finished = datetime.datetime.now(datetime.timezone.utc)
-    spark.createDataFrame([(path, finished)], "path string, finished_at timestamp").coalesce(1).write.mode(
-        "append"
-    ).parquet(posixpath.join(base.rstrip("/"), RUNS))
+    record = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("finished_at"))
+    record.write.mode("append").parquet(posixpath.join(base.rstrip("/"), RUNS))
 
 
 def latest(spark: SparkSession, base: str) -> str:
