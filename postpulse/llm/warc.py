@@ -25,15 +25,15 @@ _NEWLINE = "\r\n"
 
 def base32_sha1(data: Column) -> Column:
     """The SHA-1 digest of binary data in upper-case base 32, as WARC headers have it."""
-    digest = F.sha1(data)
 
-    def letter(i: Column) -> Column:
-        # Four letters stand for five hex digits, 20 bits.
-        bits = F.conv(F.substring(digest, F.floor(i / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10).cast("int")
-        five = F.floor(bits / F.pow(F.lit(32), 3 - i % 4)).cast("int") % 32
-        return F.substring(F.lit(BASE_32), five + 1, F.lit(1))
+    def letters(digest: Column, at: int) -> list[Column]:
+        # Five hex digits, 20 bits, make four letters.
+        bits = F.conv(F.substring(digest, at + 1, 5), 16, 10).cast("int")
+        return [F.substring(F.lit(BASE_32), F.shiftright(bits, 15 - 5 * i).bitwiseAND(31) + 1, F.lit(1)) for i in range(4)]
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), letter), "")
+    # The array binds the digest, which is then computed once.
+    whole = lambda digest: F.concat(*[letter for at in range(0, 40, 5) for letter in letters(digest, at)])
+    return F.transform(F.array(F.sha1(data)), whole)[0]
 
 
 def _record_name(record_id: Column) -> Column:
