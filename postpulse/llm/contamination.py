@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from postpulse.llm import texts
 
 K1, B = 1.2, 0.75
+# Words of a text that are looked up at once.
+LOOKUP_WORDS = 64 * 48
 # Items are indexed in parts of about this many words. A passage has twice as many and
 # starts every so many words, so each run of this length lies within a passage.
 PART_WORDS = 48
-BLOCK_PARTS = 32
+BLOCK_PARTS = 8
 # A part is retrieved with this share of the score that it would give itself.
 MIN_SCORE = 0.5
 RUN_WORDS = 5
@@ -31,7 +33,7 @@ MIN_QUESTION, MIN_ANSWER = 0.5, 0.3
 # Shorter items occur by chance and are left out.
 MIN_WORDS = 8
 # Code points of the items in one index, which is broadcast; more items take more passes.
-INDEX_CHARS = 50_000_000
+INDEX_CHARS = 5_000_000
 
 
 class Index(NamedTuple):
@@ -91,9 +93,9 @@ def build_index(items: list[tuple]) -> Index:
     length = sizes[part] / max(sizes.mean(), 1) if len(parts) else np.empty(0)
     scores = idf[word] * times * (K1 + 1) / (times + K1 * (1 - B + B * length))
     scores = scores / np.bincount(part, scores, len(parts))[part]
+    most = np.maximum.reduceat if len(scores) else lambda values, _: values
     block_keys, first = np.unique(word * max(len(parts), 1) + part // BLOCK_PARTS, return_index=True)
     block_word, block = np.divmod(block_keys, max(len(parts), 1))
-    most = np.maximum.reduceat if len(scores) else lambda values, _: values
     return Index(
         kept, np.array(owner, dtype=np.int64), vocabulary, starts, part, scores,
         most(scores, starts[:-1]), np.searchsorted(block_word, np.arange(len(vocabulary) + 1)), block, most(scores, first),
@@ -101,27 +103,37 @@ def build_index(items: list[tuple]) -> Index:
 
 
 def retrieve(index: Index, words: np.ndarray, min_score: float = MIN_SCORE) -> dict[int, float]:
-    """The items that some passage of a text retrieves, with their best part's score."""
-    at = np.searchsorted(index.words, words)
-    known = index.words[np.minimum(at, len(index.words) - 1)] == words
-    reach = np.concatenate([[0.0], np.cumsum(np.where(known, index.best[np.minimum(at, len(index.best) - 1)], 0))])
-    begin = np.arange(0, max(len(words) - PART_WORDS, 1), PART_WORDS)
-    end = np.minimum(begin + 2 * PART_WORDS, len(words))
+    """The items that some passage of up to ``LOOKUP_WORDS`` words retrieves, with their best part's score."""
+    at = np.minimum(np.searchsorted(index.words, words), len(index.words) - 1)
+    known = np.flatnonzero(index.words[at] == words)
+    if not len(known):
+        return {}
+    # A word lies in the passage that starts with its stretch of words and in the one before.
+    stretch, size = known // PART_WORDS, len(index.words)
+    pairs = np.unique(np.concatenate([stretch * size, np.maximum(stretch - 1, 0) * size]) + np.tile(at[known], 2))
+    passage, term = np.divmod(pairs, size)
+    hopeful = (np.bincount(passage, index.best[term]) >= min_score)[passage]
+    passage, term = passage[hopeful], term[hopeful]
+
+    def add_up(starts: np.ndarray, of: np.ndarray, values: np.ndarray, number: int, open_: np.ndarray | None = None):
+        """Sums of the postings' values by passage and, below ``number``, block or part."""
+        where = texts.postings(starts, term)
+        owner = np.repeat(passage, starts[term + 1] - starts[term])
+        if open_ is not None:
+            left = np.flatnonzero(open_[owner, of[where] // BLOCK_PARTS])
+            where, owner = where[left], owner[left]
+        rows = int(passage[-1]) + 1 if len(passage) else 0
+        return np.bincount(owner * number + of[where], values[where], rows * number).reshape(rows, number)
+
+    blocks = -(-len(index.owner) // BLOCK_PARTS)
+    open_blocks = add_up(index.block_starts, index.blocks, index.block_best, blocks) >= min_score
+    if not open_blocks.any():
+        return {}
+    scores = add_up(index.starts, index.parts, index.scores, len(index.owner), open_blocks).max(0)
     found: dict[int, float] = {}
-    for i in np.flatnonzero(reach[end] - reach[begin] >= min_score):
-        passage = slice(begin[i], end[i])
-        terms = np.unique(at[passage][known[passage]])
-        if index.best[terms].sum() < min_score:
-            continue
-        where = texts.postings(index.block_starts, terms)
-        open_blocks = np.bincount(index.blocks[where], index.block_best[where]) >= min_score
-        if open_blocks.any():
-            where = texts.postings(index.starts, terms)
-            where = where[open_blocks[index.parts[where] // BLOCK_PARTS]]
-            scores = np.bincount(index.parts[where], index.scores[where])
-            for part in np.flatnonzero(scores >= min_score):
-                item = int(index.owner[part])
-                found[item] = max(found.get(item, 0), float(scores[part]))
+    for part in np.flatnonzero(scores >= min_score):
+        item = int(index.owner[part])
+        found[item] = max(found.get(item, 0), float(scores[part]))
     return found
 
 
@@ -132,7 +144,10 @@ def _share(runs: np.ndarray, among: np.ndarray) -> float:
 def search(index: Index, text: bytes | None) -> list[tuple]:
     """The verified items of one text as (id, score, question overlap, answer overlap)."""
     words = _plain_words(text) if text and index.items else np.empty(0, np.uint64)
-    found = retrieve(index, words) if len(words) else {}
+    found: dict[int, float] = {}
+    for at in range(0, len(words), LOOKUP_WORDS):
+        for item, score in retrieve(index, words[at : at + LOOKUP_WORDS + PART_WORDS]).items():
+            found[item] = max(found.get(item, 0), score)
     hits = []
     if found:
         runs = _runs(words)
