@@ -21,7 +21,7 @@ ZONE_OFFSETS = {"PST": "-08:00", "PDT": "-07:00"}
 
 POST_DATE_PATTERN = (
     r"^\p{L}{3} (" + "|".join(MONTHS) + r") [0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] ("
-    + "|".join(ZONE_OFFSETS) + r") [0-9]{4}$"
+    + "|".join(ZONE_OFFSETS) + r") [0-9]{4}\z"
 )
 
 SECONDS_PER_DAY = 86400

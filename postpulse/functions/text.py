@@ -88,7 +88,7 @@ def tokenize(text: Column | str) -> Column:
     of separators gives an empty list. Punctuation stays attached to its word.
     """
     lowered = F.lower(_col(text))
-    stripped = F.regexp_replace(lowered, TOKEN_SEPARATORS + "+$", "")
+    stripped = F.regexp_replace(lowered, TOKEN_SEPARATORS + r"+\z", "")
     return (
         F.when(lowered == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

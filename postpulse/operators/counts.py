@@ -25,3 +25,16 @@ def counts_for_codes(df: DataFrame, col: str, codes) -> DataFrame:
         listed.join(counted, col, "left")
         .select(F.col(col).cast("int").alias(col), F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
     )
+
+
+def pair_counts(combos: DataFrame, pairs: dict[str, tuple[str, str]], names: tuple[str, str]) -> DataFrame:
+    """Rows per task and pair of labels, from counts of all labels together.
+
+    ``pairs`` has the two label columns of each task; ``names`` are their names in the result.
+    """
+    tasks = [
+        F.struct(F.lit(task).alias("task"), F.col(a).alias(names[0]), F.col(b).alias(names[1]), "count")
+        for task, (a, b) in pairs.items()
+    ]
+    rows = combos.select(F.explode(F.array(*tasks)).alias("row")).select("row.*")
+    return rows.groupBy("task", *names).agg(F.sum("count").alias("count"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import trends
 from postpulse.operators.labels import exclude_labels, filter_labels
+from postpulse.plans.workspace import shared_dir
 
 REPORTS = (
     "daily_volume", "peak_sentiment", "sentiment_trend", "content_type_counts", "content_type_trend", "totals",
@@ -26,9 +27,9 @@ def report_tables(
     excluded_types=("Personal",),
 ) -> dict[str, DataFrame]:
     """The report's tables by name, from posts with ``day``, ``sentiment`` and ``content_type``."""
-    counts = trends.cache_small(
-        posts.groupBy("day", "sentiment", "content_type").agg(F.count(F.lit(1)).alias("count"))
-    )
+    shared_dir(posts.sparkSession)
+    # The tables share these few rows, which are kept as they are now.
+    counts = posts.groupBy("day", "sentiment", "content_type").agg(F.count(F.lit(1)).alias("count")).checkpoint()
     daily = trends.day_totals(counts)
     window = trends.peak_window_days(daily, days)
     in_window = trends.in_window(counts, window)

@@ -39,16 +39,6 @@ def day_label_counts(posts: DataFrame, label_col: str, day_col: str = DAY) -> Da
     return posts.groupBy(F.col(day_col).alias(DAY), F.col(label_col)).agg(F.count(F.lit(1)).alias(COUNT))
 
 
-def cache_small(counts: DataFrame) -> DataFrame:
-    """Cache a count table whose size is bounded by days and labels, in one partition.
-
-    The final aggregation still runs in parallel; only its few result rows move into a
-    single partition, so the many reads of the cached table each start one task instead
-    of one per shuffle partition (adaptive execution does not coalesce cached plans).
-    """
-    return counts.repartition(1).cache()
-
-
 def day_totals(counts: DataFrame) -> DataFrame:
     """Roll a ``(day, label, count)`` table up to ``(day, count)``."""
     return counts.groupBy(DAY).agg(F.sum(COUNT).alias(COUNT))
@@ -107,11 +97,28 @@ def peak_window_posts(posts: DataFrame, days: int = 3, day_col: str = DAY) -> Da
     return in_window(posts, window, day_col).drop("peak")
 
 
+def counts_in_window(counts: DataFrame, days: int = 3) -> DataFrame:
+    """The rows of a ``(day, label, count)`` table in the peak window, with the window's columns.
+
+    The peak is found with window functions over the count table, whose size is bounded by
+    days and labels, so the posts behind it are scanned once.
+    """
+    total = F.sum(COUNT).over(Window.partitionBy(DAY))
+    busiest = F.max(F.struct("_total", (-F.unix_date(DAY)).alias("back"))).over(Window.partitionBy())
+    return (
+        counts.filter(F.col(DAY).isNotNull())
+        .withColumn("_total", total)
+        .withColumn("peak", F.date_from_unix_date(-busiest["back"]))
+        .drop("_total")
+        .withColumns({"start_day": F.date_sub("peak", days), "end_day": F.date_add("peak", days)})
+        .filter(F.col(DAY).between(F.col("start_day"), F.col("end_day")))
+    )
+
+
 def window_label_counts(counts: DataFrame, label_col: str, days: int = 3) -> DataFrame:
     """Posts per label inside the peak window, from a ``(day, label, count)`` table."""
-    window = peak_window_days(day_totals(counts), days)
     return (
-        in_window(counts, window)
+        counts_in_window(counts, days)
         .groupBy(label_col, "start_day", "end_day")
         .agg(F.sum(COUNT).alias(COUNT))
         .select(label_col, COUNT, "start_day", "end_day")
@@ -120,8 +127,7 @@ def window_label_counts(counts: DataFrame, label_col: str, days: int = 3) -> Dat
 
 def window_day_label_counts(counts: DataFrame, label_col: str, days: int = 3) -> DataFrame:
     """The ``(day, label, count)`` rows inside the peak window."""
-    window = peak_window_days(day_totals(counts), days)
-    return in_window(counts, window).select(label_col, DAY, COUNT)
+    return counts_in_window(counts, days).select(label_col, DAY, COUNT)
 
 
 def period_of(day: Column, peak: Column) -> Column:
@@ -130,9 +136,8 @@ def period_of(day: Column, peak: Column) -> Column:
 
 def shift_around_peak(counts: DataFrame, label_col: str, days: int = 3) -> DataFrame:
     """Label mix in the days before the peak, on the peak day and in the days after."""
-    window = peak_window_days(day_totals(counts), days)
     per_period = (
-        in_window(counts, window)
+        counts_in_window(counts, days)
         .withColumn("period", period_of(F.col(DAY), F.col("peak")))
         .groupBy("period", label_col)
         .agg(F.sum(COUNT).alias(COUNT))

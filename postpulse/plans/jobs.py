@@ -1,8 +1,7 @@
 """Batch jobs with their own entry points, and the named queries that run them.
 
-Each ``run_*`` function takes input and output locations and writes its result as a new
-run of the output (see ``postpulse.sources.runs``), which replaces what readers of that
-location see without deleting earlier output. The functions named after queries take
+Each ``run_*`` function takes input and output locations and writes its result to the output
+location itself, which must not exist yet: no job deletes or mixes with earlier output. The functions named after queries take
 ``(spark, tables_dir)``, run the jobs into the session's shared job folder and return
 the written table as read back.
 
@@ -23,19 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.lexicon import LOWERED, with_lowered
+from postpulse.operators.counts import pair_counts
 from postpulse.operators.enrich import enrich
 from postpulse.operators.lemmatize import collect_lemmas
 from postpulse.operators.report import report_rows, report_tables
-from postpulse.operators.trends import cache_small, with_post_day
+from postpulse.operators.trends import with_post_day
 from postpulse.plans.inputs import lexicons
 from postpulse.plans.reports import polarity_counts
-from postpulse.plans.workspace import job_dir
-from postpulse.sources import csv, runs, tables
+from postpulse.plans.workspace import new_job_dir
+from postpulse.sources import csv, tables
 from postpulse.sources.schemas import CLEANED_POSTS, IDENTITY_COLUMNS, LABELLED_POSTS
 
-# Smallest number of CSV parts an export is written in.
-MIN_EXPORT_PARTS = 4
-
 
 def labelled_posts_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled posts of a data folder, as a lazy plan."""
@@ -47,17 +44,19 @@ def labelled_posts_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_enrich_posts(spark: SparkSession, tables_dir: str, output_path: str) -> str:
     """Preprocessing job: raw posts in, labelled posts out (Parquet, written in parallel).
 
-    Returns the folder of the run written; readers of ``output_path`` see it from then on.
+    Returns ``output_path``.
     """
-    return runs.write_parquet(labelled_posts_frame(spark, tables_dir), output_path)
+    labelled_posts_frame(spark, tables_dir).write.parquet(output_path)
+    return output_path
 
 
 def run_drop_identity_columns(
     spark: SparkSession, labelled_path: str, output_path: str, columns=IDENTITY_COLUMNS
 ) -> str:
     """Second job: the labelled table without identifying columns (absent names are ignored)."""
-    labelled = spark.read.schema(LABELLED_POSTS).parquet(runs.latest(spark, labelled_path))
-    return runs.write_parquet(labelled.drop(*columns), output_path)
+    labelled = spark.read.schema(LABELLED_POSTS).parquet(labelled_path)
+    labelled.drop(*columns).write.parquet(output_path)
+    return output_path
 
 
 def run_trend_report(spark: SparkSession, cleaned_path: str, output_path: str | None = None) -> dict[str, DataFrame]:
@@ -65,41 +64,36 @@ def run_trend_report(spark: SparkSession, cleaned_path: str, output_path: str |
 
     Returns the tables by name; with ``output_path`` also writes them as one tagged table.
     """
-    cleaned = spark.read.schema(CLEANED_POSTS).parquet(runs.latest(spark, cleaned_path))
+    cleaned = spark.read.schema(CLEANED_POSTS).parquet(cleaned_path)
     report = report_tables(with_post_day(cleaned.select("date", "sentiment", "content_type")))
     if output_path:
-        runs.write_parquet(report_rows(report), output_path)
+        report_rows(report).write.parquet(output_path)
     return report
 
 
 def run_polarity_counts(spark: SparkSession, tables_dir: str, output_path: str) -> str:
     """Counts per polarity code as a tab-separated ``code<TAB>count`` file (three rows)."""
     counts = polarity_counts(spark, tables_dir).orderBy("target")
-    path = runs.new_run(output_path)
-    counts.coalesce(1).write.option("sep", "\t").option("header", "false").csv(path)
-    runs.record_run(spark, output_path, path)
-    return path
+    counts.coalesce(1).write.option("sep", "\t").option("header", "false").csv(output_path)
+    return output_path
 
 
 def run_export_labelled_csv(spark: SparkSession, labelled_path: str, output_path: str) -> str:
     """Write the labelled table as a folder of headered CSV files that read back losslessly."""
-    labelled = spark.read.schema(LABELLED_POSTS).parquet(runs.latest(spark, labelled_path))
-    parts = labelled.rdd.getNumPartitions()
-    path = runs.new_run(output_path)
-    csv.write_csv(labelled, path, num_files=None if parts >= MIN_EXPORT_PARTS else MIN_EXPORT_PARTS)
-    runs.record_run(spark, output_path, path)
-    return path
+    labelled = spark.read.schema(LABELLED_POSTS).parquet(labelled_path)
+    csv.write_csv(labelled, output_path)
+    return output_path
 
 
 def labelled_path(spark: SparkSession, tables_dir: str) -> str:
-    """Run the preprocessing job over ``tables_dir`` into the shared job folder; the run's location."""
-    return run_enrich_posts(spark, tables_dir, job_dir(spark, "labelled_posts", tables_dir))
+    """Run the preprocessing job over ``tables_dir`` into the shared job folder; the table's location."""
+    return run_enrich_posts(spark, tables_dir, new_job_dir(spark, "labelled_posts", tables_dir))
 
 
 def cleaned_path(spark: SparkSession, tables_dir: str) -> str:
     """Run the preprocessing and column-dropping jobs into the shared job folder; the cleaned table's location."""
     labelled = labelled_path(spark, tables_dir)
-    return run_drop_identity_columns(spark, labelled, job_dir(spark, "cleaned_posts", tables_dir))
+    return run_drop_identity_columns(spark, labelled, new_job_dir(spark, "cleaned_posts", tables_dir))
 
 
 def cleaned_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +114,7 @@ def drop_identity_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_labelled_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled table written as CSV and read back with its schema."""
     labelled = labelled_path(spark, tables_dir)
-    path = run_export_labelled_csv(spark, labelled, job_dir(spark, "labelled_csv", tables_dir))
+    path = run_export_labelled_csv(spark, labelled, new_job_dir(spark, "labelled_csv", tables_dir))
     return csv.read_csv(spark, path, LABELLED_POSTS)
 
 
@@ -140,16 +134,8 @@ def lemma_label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         lex["content_type"].label(LOWERED, lowered=True).alias("raw_content_type"),
         F.col("content_type"),
     ).agg(F.count(F.lit(1)).alias("count"))
-    pairs = cache_small(pairs)
-
-    def rollup(task: str, raw: str, enriched: str) -> DataFrame:
-        return pairs.groupBy(F.col(raw).alias("raw_label"), F.col(enriched).alias("enriched_label")).agg(
-            F.sum("count").alias("count")
-        ).select(F.lit(task).alias("task"), "raw_label", "enriched_label", "count")
-
-    return rollup("sentiment", "raw_sentiment", "sentiment").unionByName(
-        rollup("content_type", "raw_content_type", "content_type")
-    )
+    tasks = {task: (f"raw_{task}", task) for task in ("sentiment", "content_type")}
+    return pair_counts(pairs, tasks, ("raw_label", "enriched_label"))
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -75,7 +75,7 @@ def _label_counts(spark: SparkSession, tables_dir: str, task: str) -> DataFrame:
     aggregate instead of scanning the posts once per use.
     """
     posts = labelled_posts(spark, tables_dir, (task,))
-    return trends.cache_small(trends.day_label_counts(posts, task))
+    return trends.day_label_counts(posts, task)
 
 
 def _sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Jobs write below the shared folder the cluster names in ``spark.checkpoint.dir`` (or the
 session's checkpoint directory), one folder per library version, job and input folder.
-A rerun adds a new run that readers see from then on (nothing is deleted), and a stream
-resumes only from progress that the same code saved. A local session with neither set gets a fresh temporary
+Every run of a batch job gets a folder of its own, and a stream resumes only from progress
+that the same code saved. A local session with neither set gets a fresh temporary
 folder, set as its checkpoint directory; on a cluster the setting is required.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,11 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def new_job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """A folder for one run of ``job``, which doesn't exist yet."""
+    return posixpath.join(job_dir(spark, job, tables_dir), uuid.uuid4().hex)
+
+
 def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Output folder of ``job`` run over the tables in ``tables_dir``."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]

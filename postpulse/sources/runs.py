@@ -1,6 +1,6 @@
-"""Append-only outputs: every write lands in a fresh run folder, recorded after it succeeds.
+"""Results that are published again and again: each lands in a fresh folder, recorded when complete.
 
-Writing a table, model or file again must replace what readers see without deleting
+Running counts and retrained models must replace what readers see without deleting
 anything. Each write therefore goes to a new ``run-<UTC time>-<id>`` folder below the
 output location and, once complete, is appended to a small ``_runs`` table beside it.
 Readers resolve the newest recorded run; a half-written run is never recorded, so it is
@@ -32,14 +32,19 @@ def record_run(spark: SparkSession, base: str, path: str) -> None:
     record.write.mode("append").parquet(posixpath.join(base.rstrip("/"), RUNS))
 
 
-def latest(spark: SparkSession, base: str) -> str:
-    """The newest recorded run below ``base``, or ``base`` itself when it holds no runs."""
+def latest(spark: SparkSession, base: str) -> str | None:
+    """The newest recorded run below ``base``, or none when nothing was recorded there.
+
+    Any other failure to read the record, such as a storage error, is raised.
+    """
     try:
         runs = spark.read.parquet(posixpath.join(base.rstrip("/"), RUNS))
-        newest = runs.orderBy(F.col("finished_at").desc(), F.col("path").desc()).limit(1).collect()
-    except AnalysisException:
-        return base
-    return newest[0].path if newest else base
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    newest = runs.orderBy(F.col("finished_at").desc(), F.col("path").desc()).first()
+    return newest.path if newest else None
 
 
 def write_parquet(df: DataFrame, base: str) -> str:
