@@ -1,6 +1,7 @@
 """Quality rules, languages, licences, benchmark items and mixing."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -24,7 +25,8 @@ def counts(text):
     words, space = text.encode().split(), " \t\n\r\x0b\x0c"
     lines = [line for line in text.split("\n") if line.encode().split()]
     runs = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
-    covered = {i + k for i, r in enumerate(runs) if runs.count(r) > 1 for k in range(8)} if len(set(runs)) < len(runs) else set()
+    times = Counter(runs)
+    covered = {i + k for i, r in enumerate(runs) if times[r] > 1 for k in range(8)}
     return (
         len(words), sum(c not in space for c in text), sum(c in "#*$%&|<>" for c in text),
         sum(line in lines[:i] for i, line in enumerate(lines)), len(covered),
@@ -94,7 +96,7 @@ def test_licences(spark):
 def items_in(docs, items):
     """Items of which most runs of five plain words are in a text."""
     plain = lambda t: "".join(c if ord(c) > 127 or c.isalnum() else " " for c in t).encode().lower().split()
-    runs = lambda t: {tuple(plain(t)[i : i + 5]) for i in range(len(plain(t)) - 4)}
+    runs = lambda t: set(zip(*[plain(t)[i:] for i in range(5)]))
     wanted = {i: runs(t) for i, t in items}
     return {(d, i) for d, t in docs for r in [runs(t or "")] for i, w in wanted.items() if len(w & r) >= 0.7 * len(w)}
 
