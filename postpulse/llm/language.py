@@ -86,7 +86,7 @@ def _weights(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
 
 
 def _margins(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.clip(counts @ weights * DAMPING, -30, 30)
+    return counts @ weights * DAMPING
 
 
 def decode(margins: np.ndarray, model: Model) -> tuple[str, float]:
