@@ -59,10 +59,3 @@ def utc_day(instant: Column | str) -> Column:
 def parse_post_day(text: Column | str) -> Column:
     """UTC calendar day of a post date text, or null when it is malformed."""
     return utc_day(parse_post_instant(text))
-
-
-def day_bounds(day: Column | str, days: int = 3) -> tuple[Column, Column]:
-    """The day minus and plus ``days`` days."""
-    day = F.col(day) if isinstance(day, str) else day
-    return F.date_sub(day, days), F.date_add(day, days)
-

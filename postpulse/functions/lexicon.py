@@ -32,10 +32,6 @@ MAX_TERMS = 5000
 SUBSTRING = "substring"
 WORD = "word"
 
-# Labels with more terms than this are tested with compact array expressions instead of
-# one OR chain, whose generated method would grow past what the JVM compiles.
-LARGE_LABEL = 64
-
 # Characters that may not touch a whole-word match.
 WORD_CHAR = r"[\p{L}\p{N}_]"
 
@@ -98,16 +94,15 @@ def contains_any(
 ) -> Column:
     """True when the (already lower-cased) text holds any of ``terms``.
 
-    Whole-word tests of single-word terms are a hashed overlap of the text's word runs
-    (``words``, computed once per row by the caller) with the term set; only terms
-    holding other characters, such as phrases, need a regular expression.
+    Terms are tested one after the other in an array, so the expression stays small for a
+    lexicon of any length. Whole-word tests of single-word terms look each of the text's
+    word runs (``words``, computed once per row by the caller) up in the hashed term set;
+    only terms holding other characters, such as phrases, need a regular expression.
     """
     if not terms:
         return F.lit(False)
     if match == SUBSTRING:
-        if len(terms) > LARGE_LABEL:
-            return F.exists(F.array(*[F.lit(t) for t in terms]), lambda t: lowered.contains(t))
-        return functools.reduce(operator.or_, [lowered.contains(t) for t in terms])
+        return F.exists(F.array(*[F.lit(t) for t in terms]), lambda t: lowered.contains(t))
     if match != WORD:
         raise ValueError(f"match must be {SUBSTRING!r} or {WORD!r}, not {match!r}")
     single = [t for t in terms if is_single_word(t)]
@@ -115,11 +110,7 @@ def contains_any(
     tests = []
     if single:
         words = word_runs(lowered) if words is None else words
-        if len(single) > LARGE_LABEL:
-            # One hashed set lookup per word of the text.
-            tests.append(F.exists(words, lambda w: w.isin(single)))
-        else:
-            tests.append(F.arrays_overlap(words, F.array(*[F.lit(t) for t in single])))
+        tests.append(F.exists(words, lambda w: w.isin(single)))
     if phrases:
         tests.append(lowered.rlike(word_pattern(phrases)))
     return functools.reduce(operator.or_, tests)

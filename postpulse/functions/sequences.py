@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postpulse.functions.hashing import token_hashes
-
 # Token ids run from 1 to VOCABULARY - 1; 0 pads.
 VOCABULARY = 10000
 LENGTH = 100
@@ -15,7 +13,7 @@ LENGTH = 100
 def token_ids(tokens: Column | str, vocabulary: int = VOCABULARY) -> Column:
     """Map each token to an id in ``1 .. vocabulary - 1`` by hashing; equal tokens, equal ids."""
     tokens = F.col(tokens) if isinstance(tokens, str) else tokens
-    return F.transform(token_hashes(tokens), lambda h: (F.pmod(h, F.lit(vocabulary - 1)) + 1).cast("int"))
+    return F.transform(tokens, lambda t: (F.pmod(F.xxhash64(t), F.lit(vocabulary - 1)) + 1).cast("int"))
 
 
 def pad_sequence(ids: Column | str, length: int = LENGTH) -> Column:

@@ -26,16 +26,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def fold_case(text: Column | str) -> Column:
-    """Lower-case text with full Unicode case mapping."""
-    return F.lower(_col(text))
-
-
-def as_text(value: Column | str) -> Column:
-    """Cast a column to string."""
-    return _col(value).cast("string")
-
-
 def is_blank(text: Column | str) -> Column:
     """True when text is null, empty, or made only of Unicode White_Space characters.
 
@@ -99,8 +89,3 @@ def tokenize(text: Column | str) -> Column:
 def non_empty_tokens(tokens: Column | str) -> Column:
     """The tokens of a token list that are not the empty string."""
     return F.filter(_col(tokens), lambda t: t != "")
-
-
-def join_tokens(tokens: Column | str) -> Column:
-    """Join tokens with one space."""
-    return F.array_join(_col(tokens), " ")

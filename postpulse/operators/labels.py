@@ -6,28 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.codes import decode_sentiment, encode_sentiment, is_positive
-from postpulse.functions.lexicon import SUBSTRING, Lexicon
-
-
-def label_posts(
-    df: DataFrame,
-    lexicon: Lexicon,
-    text_col: str = "text",
-    out_col: str | None = None,
-    match: str = SUBSTRING,
-) -> DataFrame:
-    """Append the lexicon's label of ``text_col`` as ``out_col`` (default: the task name)."""
-    return df.withColumn(out_col or lexicon.task, lexicon.label(text_col, match))
-
-
-def label_sentiment(df: DataFrame, lexicon: Lexicon, text_col: str = "text", match: str = SUBSTRING) -> DataFrame:
-    """Positive if any positive term occurs, else Negative if any negative one, else Neutral."""
-    return label_posts(df, lexicon, text_col, "sentiment", match)
-
-
-def label_content_type(df: DataFrame, lexicon: Lexicon, text_col: str = "text", match: str = SUBSTRING) -> DataFrame:
-    """The first content type, in priority order, with a term in the text; else General."""
-    return label_posts(df, lexicon, text_col, "content_type", match)
 
 
 def filter_labels(df: DataFrame, labels, col: str = "sentiment") -> DataFrame:

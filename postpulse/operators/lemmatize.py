@@ -1,31 +1,22 @@
 """Table-driven lemmatizing: each word is replaced by its base form from a lemma table.
 
-The lemma table is configuration. It is read once and checked against ``max_forms``.
-A table of up to ``LARGE_TABLE`` forms is compiled into a membership test plus a
-literal map, so the replacement runs per row inside Spark with no join and no shuffle:
-a word is looked up in the map only when the hashed membership test says it is a listed
-form. Map lookups are linear in the number of forms, so larger tables go through an
-Arrow UDF that replaces the words of a whole batch with hashed dictionary lookups.
+The lemma table is configuration. It is read once, checked against ``max_forms`` and
+compiled into a literal hash table: an array of small maps, indexed by the CRC-32 of the
+form. The replacement runs per row inside Spark with no join and no shuffle, and a lookup
+takes the same time in a table of any size.
 """
 
 from __future__ import annotations
 
-import sys
+import json
+import zlib
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postpulse.functions.text import split_words
 
 MAX_FORMS = 200000
-LARGE_TABLE = 1000
-
-# Ship this module's code with the UDF, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def collect_lemmas(lemma_forms: DataFrame, max_forms: int = MAX_FORMS) -> dict[str, str]:
@@ -36,31 +27,16 @@ def collect_lemmas(lemma_forms: DataFrame, max_forms: int = MAX_FORMS) -> dict[s
     return {r.form: r.lemma for r in rows if r.form is not None and r.lemma is not None}
 
 
-def _batch_lemmatizer(lemmas: dict[str, str]):
-    @F.arrow_udf(T.ArrayType(T.StringType()))
-    def lemmatize_batch(words: pa.Array) -> pa.Array:
-        if not isinstance(words, (pa.ListArray, pa.LargeListArray)):
-            words = words.cast(pa.list_(pa.string()))
-        offsets = words.offsets
-        start = offsets[0].as_py() if len(offsets) else 0
-        end = offsets[-1].as_py() if len(offsets) else 0
-        values = words.values.slice(start, end - start).to_pandas()
-        replaced = values.map(lemmas).where(lambda v: v.notna(), values)
-        relative = pc.subtract(offsets, pa.scalar(start, offsets.type))
-        return pa.ListArray.from_arrays(relative, pa.array(replaced, type=pa.string()), mask=words.is_null())
-
-    return lemmatize_batch
-
-
 def lemmatize_words(words: Column, lemmas: dict[str, str]) -> Column:
     """Replace each listed form in a word array by its lemma, keeping order and length."""
     if not lemmas:
         return words
-    if len(lemmas) > LARGE_TABLE:
-        return _batch_lemmatizer(lemmas)(words)
-    forms = sorted(lemmas)
-    lemma_map = F.create_map(*[F.lit(x) for form in forms for x in (form, lemmas[form])])
-    return F.transform(words, lambda w: F.when(w.isin(forms), lemma_map[w]).otherwise(w))
+    slots: list[dict[str, str]] = [{} for _ in lemmas]
+    for form, lemma in lemmas.items():
+        slots[zlib.crc32(form.encode()) % len(slots)][form] = lemma
+    table = F.from_json(F.lit(json.dumps(slots)), "array<map<string,string>>")
+    slot = lambda word: F.get(table, (F.crc32(word) % len(slots)).cast("int"))
+    return F.transform(words, lambda word: F.coalesce(slot(word)[word], word))
 
 
 def lemmatize_text(text: Column | str, lemmas: dict[str, str]) -> Column:
@@ -70,8 +46,3 @@ def lemmatize_text(text: Column | str, lemmas: dict[str, str]) -> Column:
     """
     words = split_words(text)
     return F.when(F.size(words) > 0, F.array_join(lemmatize_words(words, lemmas), " "))
-
-
-def lemmatize(df: DataFrame, lemmas: dict[str, str], text_col: str = "filtered_text", out_col: str = "lemmatized_text") -> DataFrame:
-    """Append the lemmatized form of ``text_col``."""
-    return df.withColumn(out_col, lemmatize_text(text_col, lemmas))

@@ -2,46 +2,35 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.hashing import NUM_FEATURES, token_buckets
-from postpulse.functions.lexicon import LOWERED, is_single_word, with_lowered, word_pattern, word_runs
+from postpulse.functions.lexicon import LOWERED, collect_terms, is_single_word, with_lowered, word_pattern, word_runs
+from postpulse.operators.features import NUM_FEATURES, hash_terms
 
 
 def term_hits(posts: DataFrame, terms: DataFrame, text_col: str = "text") -> DataFrame:
     """For every lexicon row, the posts holding its term as a substring and as a whole word.
 
-    One pass: a single global aggregation carries two conditional counts per distinct
-    term, merged from per-task partial counts, so nothing but counts is shuffled. Spark
-    generates each count in its own small method, which keeps every one of them
-    JIT-compiled however long the lexicon is. The one result row is unpivoted and joined
-    back to the (small) lexicon, terms without hits at 0. Whole-word tests of
-    single-word terms look the term up in the post's word runs, computed once per post;
-    phrase terms use a regular expression, only where the substring test already hit.
+    The terms found in a post are exploded and counted by term, so that only partial counts
+    are shuffled and the plan is the same for every lexicon. Terms without hits have 0.
+    Whole words are looked up among the post's word runs; a phrase needs a regular
+    expression, which is tried only where the phrase occurs.
     """
-    distinct_terms = sorted({r.term for r in terms.select("term").distinct().collect() if r.term is not None})
-    if not distinct_terms:
-        return terms.select("term_id", "task", "label", "term").withColumns(
-            {"n_posts": F.lit(0).cast("bigint"), "n_words": F.lit(0).cast("bigint")}
-        )
-    posts = with_lowered(posts.select(text_col), text_col)
-    posts = posts.withColumn("_words", word_runs(F.col(LOWERED)))
-    lowered, words = F.col(LOWERED), F.col("_words")
-    aggs = []
-    for i, term in enumerate(distinct_terms):
-        sub = lowered.contains(term)
-        whole = F.array_contains(words, term) if is_single_word(term) else lowered.rlike(word_pattern([term]))
-        aggs.append(F.count(F.when(sub, F.lit(1))).alias(f"s{i}"))
-        aggs.append(F.count(F.when(sub & whole, F.lit(1))).alias(f"w{i}"))
-    totals = posts.agg(*aggs)
-    per_term = totals.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(t).alias("term"), F.col(f"s{i}").alias("n_posts"), F.col(f"w{i}").alias("n_words"))
-            for i, t in enumerate(distinct_terms)
-        ])).alias("h")
-    ).select("h.*")
-    return terms.join(F.broadcast(per_term), "term", "left").select(
+    listed = sorted({row[4] for row in collect_terms(terms)} - {None})
+    tests = F.from_json(
+        F.lit(json.dumps([{"term": t, "phrase": None if is_single_word(t) else word_pattern([t])} for t in listed])),
+        "array<struct<term:string,phrase:string>>",
+    )
+    texts = with_lowered(posts.select(text_col), text_col).withColumn("_words", word_runs(F.col(LOWERED)))
+    lowered = F.col(LOWERED)
+    found = F.filter(tests, lambda t: lowered.contains(t["term"]))
+    whole = lambda t: F.when(t["phrase"].isNull(), F.array_contains("_words", t["term"])).otherwise(F.rlike(lowered, t["phrase"]))
+    hits = texts.select(F.explode(F.transform(found, lambda t: F.struct(t["term"].alias("term"), whole(t).alias("whole")))).alias("hit"))
+    counts = hits.groupBy("hit.term").agg(F.count(F.lit(1)).alias("n_posts"), F.count_if("hit.whole").alias("n_words"))
+    return terms.join(counts, "term", "left").select(
         "term_id", "task", "label", "term",
         F.coalesce("n_posts", F.lit(0)).cast("bigint").alias("n_posts"),
         F.coalesce("n_words", F.lit(0)).cast("bigint").alias("n_words"),
@@ -82,9 +71,7 @@ def vocabulary_estimate(df: DataFrame, tokens_col: str, rsd: float = 0.01) -> Da
 def bucket_collisions(df: DataFrame, tokens_col: str, num_features: int = NUM_FEATURES) -> DataFrame:
     """Hash buckets holding two or more distinct tokens, with the tokens in code-point order."""
     vocabulary = df.select(F.explode(F.col(tokens_col)).alias("token")).distinct()
-    hashed = vocabulary.select(
-        "token", token_buckets(F.array(F.col("token")), num_features)[0].alias("bucket")
-    )
+    hashed = hash_terms(vocabulary.withColumn("_alone", F.array("token")), "_alone", ("token",), num_features)
     return (
         hashed.groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("n_tokens"), F.array_sort(F.collect_list("token")).alias("tokens"))

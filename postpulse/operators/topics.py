@@ -2,23 +2,18 @@
 
 The topic table is configuration typed by users. Names and keywords are trimmed and
 lower-cased, blank keywords are ignored and repeated keywords count once. Each topic
-becomes one substring test over the lower-cased text, and the matching topics of a post
-are exploded into rows, so the match needs no join and no shuffle.
+is an entry of a literal array that is filtered by substring tests over the lower-cased
+text, and the matching topics of a post are exploded into rows, so the match needs no join and no shuffle.
 """
 
 from __future__ import annotations
 
-import functools
-import operator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_KEYWORDS = 20000
+from postpulse.functions.lexicon import LOWERED, with_lowered
 
-# Topic lists longer than this are matched with one compact array expression instead of
-# one test per topic, whose generated code would grow past what the JVM compiles.
-LARGE_TOPICS = 64
+MAX_KEYWORDS = 20000
 
 
 def collect_topics(topics: DataFrame, max_keywords: int = MAX_KEYWORDS) -> dict[str, tuple[str, ...]]:
@@ -39,21 +34,12 @@ def collect_topics(topics: DataFrame, max_keywords: int = MAX_KEYWORDS) -> dict[
 
 def match_topics(df: DataFrame, topics: dict[str, tuple[str, ...]], text_col: str = "text", out_col: str = "topic") -> DataFrame:
     """One row per (input row, matching topic); rows matching no topic drop out."""
-    lowered = F.lower(F.col(text_col))
     if not topics:
         return df.withColumn(out_col, F.lit(None).cast("string")).limit(0)
-    if len(topics) > LARGE_TOPICS:
-        table = F.array(*[
-            F.struct(F.lit(topic).alias("topic"), F.array(*[F.lit(k) for k in keywords]).alias("keywords"))
-            for topic, keywords in topics.items()
-        ])
-        hits = F.transform(
-            F.filter(table, lambda t: F.exists(t["keywords"], lambda k: lowered.contains(k))),
-            lambda t: t["topic"],
-        )
-        return df.withColumn(out_col, F.explode(hits))
-    matched = [
-        F.when(functools.reduce(operator.or_, [lowered.contains(k) for k in keywords]), F.lit(topic))
+    table = F.array(*[
+        F.struct(F.lit(topic).alias("topic"), F.array(*[F.lit(k) for k in keywords]).alias("keywords"))
         for topic, keywords in topics.items()
-    ]
-    return df.withColumn(out_col, F.explode(F.filter(F.array(*matched), lambda t: t.isNotNull())))
+    ])
+    lowered = F.col(LOWERED)
+    matching = F.filter(table, lambda t: F.exists(t["keywords"], lambda k: lowered.contains(k)))
+    return with_lowered(df, text_col).withColumn(out_col, F.explode(matching["topic"])).drop(LOWERED)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.codes import is_positive
-from postpulse.functions.hashing import NUM_FEATURES
 from postpulse.functions.lexicon import LOWERED, with_lowered
 from postpulse.functions.sequences import pad_sequence, token_ids
 from postpulse.functions.text import non_empty_tokens, tokenize
@@ -54,30 +53,23 @@ TOP_TERMS_BY_SENTIMENT_SQL = (
 
 def hash_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per post and hash bucket, the number of the post's tokens in that bucket."""
-    return feats.hash_terms(_tokenized(spark, tables_dir), "words", ("id", "ingested_at"), NUM_FEATURES)
-
-
-def _documents(spark: SparkSession, tables_dir: str):
-    return tables.raw_posts(spark, tables_dir).filter(F.col("text").isNotNull()).select(F.count(F.lit(1))).scalar()
+    return feats.hash_terms(_tokenized(spark, tables_dir), "words", ("id", "ingested_at"))
 
 
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inverse document frequency of every hash bucket found in the posts."""
-    return feats.idf_weights(hash_terms(spark, tables_dir), _documents(spark, tables_dir)).select(
-        "bucket", "doc_freq", "idf"
-    )
+    return feats.idf_weights(_tokenized(spark, tables_dir), "words")
 
 
 def tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unnormalized TF-IDF weight of every (post, bucket), IDF fitted on the whole table."""
-    rows = hash_terms(spark, tables_dir)
-    idf = feats.idf_weights(rows, _documents(spark, tables_dir))
-    return feats.tfidf(rows, idf).select("id", "ingested_at", "bucket", "tf", "weight")
+    weighted = feats.tfidf(hash_terms(spark, tables_dir), idf_weights(spark, tables_dir))
+    return weighted.select("id", "ingested_at", "bucket", "tf", "weight")
 
 
 def hash_bucket_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hash buckets shared by two or more distinct words."""
-    return terms.bucket_collisions(_tokenized(spark, tables_dir), "words", NUM_FEATURES)
+    return terms.bucket_collisions(_tokenized(spark, tables_dir), "words")
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -244,15 +244,15 @@ def test_clean_text_stop_words(spark):
 
 
 def test_large_lexicon_labels_follow_the_rule(spark):
-    from postpulse.functions.lexicon import LARGE_LABEL, WORD, build_lexicon
+    from postpulse.functions.lexicon import WORD, build_lexicon
 
-    # Made-up lexicon: the real terms plus filler words, so each label exceeds the compact-form limit.
+    # Made-up lexicon: the real terms plus filler words.
     real = spark.read.parquet(data_dir("sf0.001") + "/lexicon_terms.parquet").collect()
     rows = [(r.term_id, r.task, r.label, r.priority, r.term) for r in real]
     extra = [(10_000 + i, "sentiment", label, prio, f"zz{label.lower()}{i}")
-             for label, prio in (("Positive", 1), ("Negative", 2)) for i in range(LARGE_LABEL + 5)]
+             for label, prio in (("Positive", 1), ("Negative", 2)) for i in range(2000)]
     lexicon = build_lexicon(rows + extra, "sentiment")
-    assert all(len(rule.terms) > LARGE_LABEL for rule in lexicon.rules[:2])
+    assert all(len(rule.terms) > 2000 for rule in lexicon.rules[:2])
     texts = EDGE_TEXTS + ["a zznegative3 day", "xzzpositive70x", "zzpositive70"]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     got = df.select("text", lexicon.label("text").alias("s"), lexicon.label("text", WORD).alias("w")).collect()
@@ -267,19 +267,19 @@ def test_many_topics_match_like_few(spark):
 
     posts = spark.read.parquet(data_dir("odd") + "/raw_posts.parquet").select("id", "text")
     base = topic_ops.collect_topics(spark.read.parquet(data_dir("odd") + "/topics.parquet"))
-    # Made-up filler topics push the list past the compact-form limit.
-    many = dict(base, **{f"filler{i}": (f"zzfiller{i}",) for i in range(topic_ops.LARGE_TOPICS)})
+    # Made-up filler topics.
+    many = dict(base, **{f"filler{i}": (f"zzfiller{i}",) for i in range(1000)})
     few = rows_of(topic_ops.match_topics(posts, base).select("id", "topic").collect())
     got = rows_of(topic_ops.match_topics(posts, many).select("id", "topic").collect())
     assert got == few
 
 
 def test_large_lemma_table_matches_small(spark):
-    from postpulse.operators.lemmatize import LARGE_TABLE, collect_lemmas, lemmatize_text
+    from postpulse.operators.lemmatize import collect_lemmas, lemmatize_text
 
     lemmas = collect_lemmas(spark.read.parquet(data_dir("odd") + "/lemma_forms.parquet"))
-    # Made-up filler forms push the table past the size where the batch path takes over.
-    large = dict(lemmas, **{f"zzform{i}": f"zzlemma{i}" for i in range(LARGE_TABLE)})
+    # Made-up filler forms.
+    large = dict(lemmas, **{f"zzform{i}": f"zzlemma{i}" for i in range(20_000)})
     posts = labelling.clean_post_text(spark, data_dir("odd"))
     extra = spark.createDataFrame([(0, "x", "zzform7 was here"), (1, "y", None), (2, "z", "")], "id long, text string, filtered_text string")
     both = posts.unionByName(extra).select(

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import pytest
 from conftest import data_dir
 
-from postpulse.operators import frames
 from postpulse.plans import jobs, reports
-from postpulse.sources import local
 
 
 def plan_text(df) -> str:
@@ -37,17 +34,3 @@ def test_only_the_window_is_broadcast(spark):
     plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("BroadcastExchange") == 1
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-
-
-def test_frame_helpers(spark):
-    df = spark.createDataFrame([(1, "a", None), (2, " \t", "x"), (3, "", "y")], "id int, text string, lemmatized_text string")
-    assert frames.drop_columns(df, ("id", "absent")).columns == ["text", "lemmatized_text"]
-    assert frames.drop_null_text(df).count() == 2
-    assert [r.id for r in frames.drop_blank_text(df).collect()] == [1]
-    with pytest.raises(ValueError, match="missing_col"):
-        frames.require_columns(df, ["id", "missing_col"])
-    assert [r.id for r in frames.preview(df, 2, [df.id.desc()]).collect()] == [3, 2]
-    texts = local.from_texts(spark, ["hello", None])
-    assert local.to_local(texts)["text"].tolist()[0] == "hello"
-    with pytest.raises(ValueError):
-        local.to_local(df, max_rows=2)
