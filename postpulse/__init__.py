@@ -5,7 +5,7 @@ grouped as:
 
 * ``postpulse.sources``   - declared schemas, table readers, lossless CSV, model storage
 * ``postpulse.functions`` - column expressions: date parsing, text cleaning, lexicon
-                            matching, label codes, feature hashing
+                            matching, label codes, word-id sequences
 * ``postpulse.operators`` - labelling, lemmatizing, trend, topic, term and validation operators
 * ``postpulse.plans``     - end-to-end jobs and named queries over a folder of tables
 * ``postpulse.streaming`` - Structured Streaming versions of the labelling and counting jobs
