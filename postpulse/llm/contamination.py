@@ -52,8 +52,8 @@ class Index(NamedTuple):
 
 
 def _plain_words(text: bytes) -> np.ndarray:
-    """Hashes of the words without punctuation, so that marks around a word don't hide it."""
-    return texts.word_hashes(text.translate(_PLAIN))
+    """Hashes of the lower-cased words without punctuation, so that neither hides a word."""
+    return texts.word_hashes(text.decode().lower().encode().translate(_PLAIN))
 
 
 _PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))

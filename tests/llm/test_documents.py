@@ -95,7 +95,7 @@ def test_licences(spark):
 
 def items_in(docs, items):
     """Items of which most runs of five plain words are in a text."""
-    plain = lambda t: "".join(c if ord(c) > 127 or c.isalnum() else " " for c in t).encode().lower().split()
+    plain = lambda t: "".join(c if ord(c) > 127 or c.isalnum() else " " for c in t.lower()).encode().split()
     runs = lambda t: set(zip(*[plain(t)[i:] for i in range(5)]))
     wanted = {i: runs(t) for i, t in items}
     return {(d, i) for d, t in docs for r in [runs(t or "")] for i, w in wanted.items() if len(w & r) >= 0.7 * len(w)}
@@ -110,6 +110,7 @@ def test_benchmark_items_in_stored_documents(spark, folder):
 
 def test_benchmark_items_in_several_indexes(spark):
     items = [(f"i{n}", " ".join(f"w{n * 1000 + k}" for k in range(20 + 40 * n))) for n in range(9)] + [(None, None), ("short", "a b c")]
+    items[3] = ("i3", items[3][1].replace("w", "ñw"))
     docs = ["x y " * 90 + items[i][1].upper().replace(" ", "!! ") + " z" * i for i in range(9)] + [None, "", "a b c"]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     found = contamination.find_benchmark_items(frame(spark, docs), benchmark, index_chars=4000).orderBy("doc_id").collect()
