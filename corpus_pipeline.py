@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import contamination, copies, language, mixing, secrets, texts
+from postpulse.llm import components, contamination, copies, language, mixing, secrets, texts
 from postpulse.plans.workspace import shared_dir
 
 
@@ -24,10 +24,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; null ids stay."""
-    grouped = copies.group_copies(docs)
+    """Keep the document with the smallest id of each group of near copies; null ids stay.
+
+    Of rows that repeat both id and text, one stays.
+    """
+    grouped = components.written(copies.group_copies(docs))
     extra = grouped.filter("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    repeated = grouped.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
