@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.lexicon import LOWERED, collect_terms, is_single_word, with_lowered, word_pattern, word_runs
@@ -43,6 +43,12 @@ def post_token_counts(df: DataFrame, tokens_col: str, group_cols: tuple[str, ...
     return exploded.groupBy(*group_cols, "token").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
+def word_counts_by_side(df: DataFrame, words_col: str, sides: dict[str, Column]) -> DataFrame:
+    """``word`` and, for each side (column name -> condition), the rows that hold the word."""
+    held = df.select(*[side.alias(name) for name, side in sides.items()], F.explode(F.array_distinct(words_col)).alias("word"))
+    return held.groupBy("word").agg(*[F.count_if(name).alias(name) for name in sides])
+
+
 def top_tokens_per_group(counts: DataFrame, group_col: str, k: int = 20) -> DataFrame:
     """The ``k`` tokens of each group with the highest ``n_posts``, ties by token.
 

@@ -8,6 +8,7 @@ the written table as read back.
 Command line::
 
     python -m postpulse.plans.jobs enrich   --tables DIR --out LABELLED
+    python -m postpulse.plans.jobs csv      --tables DIR --csv FOLDER [FOLDER ...] --out LABELLED
     python -m postpulse.plans.jobs drop     --labelled LABELLED --out CLEANED
     python -m postpulse.plans.jobs report   --cleaned CLEANED --out REPORT
     python -m postpulse.plans.jobs polarity --tables DIR --out COUNTS_TSV
@@ -31,7 +32,7 @@ from postpulse.plans.inputs import lexicons
 from postpulse.plans.reports import polarity_counts
 from postpulse.plans.workspace import new_job_dir
 from postpulse.sources import csv, tables
-from postpulse.sources.schemas import CLEANED_POSTS, IDENTITY_COLUMNS, LABELLED_POSTS
+from postpulse.sources.schemas import CLEANED_POSTS, CSV_POSTS, IDENTITY_COLUMNS, LABELLED_POSTS
 
 
 def labelled_posts_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,6 +51,16 @@ def run_enrich_posts(spark: SparkSession, tables_dir: str, output_path: str) ->
     return output_path
 
 
+def run_label_csv(spark: SparkSession, csv_paths: list[str], tables_dir: str, output_path: str) -> str:
+    """Preprocessing job for headered CSV folders, whose columns may differ; returns ``output_path``.
+
+    The keyword lists and lemmas are read from ``tables_dir``.
+    """
+    posts = csv.read_csv_sources(spark, csv_paths, CSV_POSTS)
+    enrich(posts, lexicons(spark, tables_dir), collect_lemmas(tables.lemma_forms(spark, tables_dir))).write.parquet(output_path)
+    return output_path
+
+
 def run_drop_identity_columns(
     spark: SparkSession, labelled_path: str, output_path: str, columns=IDENTITY_COLUMNS
 ) -> str:
@@ -142,17 +153,20 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="postpulse.plans.jobs", description="Run a postpulse batch job.")
     sub = parser.add_subparsers(dest="job", required=True)
     for name, inputs in (
-        ("enrich", ["--tables"]), ("drop", ["--labelled"]), ("report", ["--cleaned"]),
+        ("enrich", ["--tables"]), ("csv", ["--tables"]), ("drop", ["--labelled"]), ("report", ["--cleaned"]),
         ("polarity", ["--tables"]), ("export", ["--labelled"]),
     ):
         p = sub.add_parser(name)
         for flag in inputs:
             p.add_argument(flag, required=True)
         p.add_argument("--out", required=True)
+    sub.choices["csv"].add_argument("--csv", required=True, nargs="+")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"postpulse-{args.job}").getOrCreate()
     if args.job == "enrich":
         run_enrich_posts(spark, args.tables, args.out)
+    elif args.job == "csv":
+        run_label_csv(spark, args.csv, args.tables, args.out)
     elif args.job == "drop":
         run_drop_identity_columns(spark, args.labelled, args.out)
     elif args.job == "report":

@@ -16,6 +16,9 @@ RAW_POSTS = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+# Posts as CSV files hold them: the landing time is the collector's own.
+CSV_POSTS = T.StructType([f for f in RAW_POSTS.fields if f.name != "ingested_at"])
+
 PREDICT_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("requested_at", T.TimestampType()),
