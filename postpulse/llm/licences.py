@@ -40,12 +40,7 @@ SENTENCES = {
     "you may obtain a copy of the license at": "apache-copy",
     "this work is licensed under the gnu general public license version 3": "gpl-3-notice",
     "licensed under the gnu general public license version 3": "gpl-3-notice",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 3 of the license or at your option any later "
-    "version": "gpl-3-later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 2 of the license or at your option any later "
-    "version": "gpl-2-later",
+    "this program is free software": "free-software",
     "licensed under cc by 4 0": "cc-by",
     "licensed under cc by sa 4 0": "cc-by-sa",
     "licensed under cc by nc 4 0": "cc-by-nc",
@@ -59,16 +54,29 @@ RULES = [
     ("MIT", ["mit-notice"]),
     ("Apache-2.0", ["apache-2-notice", "apache-compliance", "apache-copy"]),
     ("Apache-2.0", ["apache-2-notice"]),
-    ("GPL-3.0-or-later", ["gpl-3-later"]),
-    ("GPL-2.0-or-later", ["gpl-2-later"]),
     ("GPL-3.0-only", ["gpl-3-notice"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("All-Rights-Reserved", ["reserved"]),
 ]
+#: Licences of the GNU notice "This program is free software: you can redistribute it ...".
+GNU_NOTICES = [
+    ("GPL-2.0-or-later", "gpl", "general public license", "2"),
+    ("GPL-3.0-or-later", "gpl", "general public license", "3"),
+]
+for _name, _family, _title, _version in GNU_NOTICES:
+    # By version, a comma, colon or semicolon stands between the parts; the last two end a piece.
+    _terms = f"you can redistribute it and or modify it under the terms of the gnu {_title} as published by the free software foundation"
+    _later = f"either version {_version} of the license or at your option any later version"
+    _id = f"{_family}-{_version.replace(' ', '.')}-later"
+    SENTENCES |= {_terms: f"{_family}-terms", _later: f"version-{_version.replace(' ', '.')}-later"}
+    SENTENCES |= {f"{_terms} {_later}": _id, f"this program is free software {_terms} {_later}": _id}
+    for _parts in ([_id], [SENTENCES[_terms], SENTENCES[_later]]):
+        # A program's own name may stand in the first part, which is unknown then.
+        RULES += [(_name, ["free-software", *_parts]), (_name, _parts)]
 # Every known sentence has one of these; a text without them is not cut into sentences.
-HINT = re.compile("licen[sc]e|redistribut|permission|copyright|reserved", re.IGNORECASE)
+HINT = re.compile("licen[sc]e|redistribut|permission|copyright|reserved|free software", re.IGNORECASE)
 # Sentences end at a mark before white space or at an empty line.
 SENTENCE_END = re.compile(r"[.!?:;]+(?=\s|$)|\n\s*\n")
 
