@@ -1,8 +1,9 @@
 """Recognize licences by their sentences.
 
 A text is cut into sentences, whose normal form is looked up among known licence sentences.
-The identifiers found are then matched, in order, against the licence rules. What no rule
-uses is reported as a fragment, so that an incomplete or changed licence is not missed.
+Other sentences may still state a licence by its name, as in "licensed under ...". The
+identifiers found are then matched, in order, against the licence rules. What no rule uses is
+reported as a fragment, so that an incomplete, changed or unknown licence is not missed.
 """
 
 from __future__ import annotations
@@ -41,10 +42,23 @@ SENTENCES = {
     "this work is licensed under the gnu general public license version 3": "gpl-3-notice",
     "licensed under the gnu general public license version 3": "gpl-3-notice",
     "this program is free software": "free-software",
+    "this library is free software": "free-software",
     "licensed under cc by 4 0": "cc-by",
     "licensed under cc by sa 4 0": "cc-by-sa",
     "licensed under cc by nc 4 0": "cc-by-nc",
     "all rights reserved": "reserved",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+    "granted": "0bsd-grant",
+    "this is free and unencumbered software released into the public domain": "unlicense-grant",
+    "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu "
+    "general public license supplemented by the additional permissions listed below": "lgpl-3-text",
+    "the person who associated a work with this deed has dedicated the work to the public domain by waiving all of his or "
+    "her rights to the work worldwide under copyright law including all related and neighboring rights to the extent "
+    "allowed by law": "cc0-deed",
 }
 #: Licences by the sentences that make them up, in the order in which they are tried.
 RULES = [
@@ -59,11 +73,20 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("All-Rights-Reserved", ["reserved"]),
+    ("ISC", ["isc-grant"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Unlicense", ["unlicense-grant"]),
+    ("LGPL-3.0-only", ["lgpl-3-text"]),
+    ("CC0-1.0", ["cc0-deed"]),
 ]
 #: Licences of the GNU notice "This program is free software: you can redistribute it ...".
 GNU_NOTICES = [
     ("GPL-2.0-or-later", "gpl", "general public license", "2"),
     ("GPL-3.0-or-later", "gpl", "general public license", "3"),
+    ("LGPL-2.0-or-later", "lgpl", "library general public license", "2"),
+    ("LGPL-2.1-or-later", "lgpl", "lesser general public license", "2 1"),
+    ("LGPL-3.0-or-later", "lgpl", "lesser general public license", "3"),
+    ("AGPL-3.0-or-later", "agpl", "affero general public license", "3"),
 ]
 for _name, _family, _title, _version in GNU_NOTICES:
     # By version, a comma, colon or semicolon stands between the parts; the last two end a piece.
@@ -75,10 +98,51 @@ for _name, _family, _title, _version in GNU_NOTICES:
     for _parts in ([_id], [SENTENCES[_terms], SENTENCES[_later]]):
         # A program's own name may stand in the first part, which is unknown then.
         RULES += [(_name, ["free-software", *_parts]), (_name, _parts)]
+#: Names of licences, without the words "license" and "version".
+NAMES = {
+    "mit": "MIT", "expat": "MIT", "isc": "ISC", "0bsd": "0BSD", "zlib": "Zlib", "unlicense": "Unlicense",
+    "bsd 2 clause": "BSD-2-Clause", "2 clause bsd": "BSD-2-Clause", "simplified bsd": "BSD-2-Clause",
+    "bsd 3 clause": "BSD-3-Clause", "3 clause bsd": "BSD-3-Clause", "new bsd": "BSD-3-Clause", "modified bsd": "BSD-3-Clause",
+    "apache 2": "Apache-2.0", "apache 2 0": "Apache-2.0", "boost software": "BSL-1.0", "boost software 1 0": "BSL-1.0", "bsl 1 0": "BSL-1.0",
+    "cc0": "CC0-1.0", "cc0 1 0": "CC0-1.0", "creative commons zero": "CC0-1.0", "creative commons cc0": "CC0-1.0",
+}
+for _title, _short, _versions in [("mozilla public", "mpl", ["1.1", "2.0"]), ("eclipse public", "epl", ["1.0", "2.0"])]:
+    for _version in _versions:
+        for _form in {_version.replace(".", " "), _version.removesuffix(".0").replace(".", " ")}:
+            NAMES |= {f"{title} {_form}": f"{_short.upper()}-{_version}" for title in (_title, _short)}
+for _titles, _short, _versions in [
+    (["general public"], "gpl", ["2.0", "3.0"]),
+    (["lesser general public", "library general public"], "lgpl", ["2.0", "2.1", "3.0"]),
+    (["affero general public"], "agpl", ["3.0"]),
+]:
+    for _version in _versions:
+        for _form in {_version.replace(".", " "), _version.removesuffix(".0").replace(".", " ")}:
+            for _title in [*_titles, _short]:
+                for _tail, _kind in [("", "only"), *((t, "or-later") for t in (" or later", " or any later", " or at your option any later"))]:
+                    NAMES |= {f"{gnu}{_title} {_form}{_tail}": f"{_short.upper()}-{_version}-{_kind}" for gnu in ("", "gnu ")}
+for _parts in ["by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd"]:
+    _long = _parts.replace("by", "attribution").replace("sa", "sharealike").replace("nc", "noncommercial")
+    _forms = [f"cc {_parts}", f"creative commons {_parts}"]
+    _forms += [f"creative commons {_long.replace('nd', word)}" for word in ("noderivatives", "noderivs")]
+    for _version in ["1.0", "2.0", "2.5", "3.0", "4.0"]:
+        NAMES |= {f"{form} {_version.replace('.', ' ')}": f"CC-{_parts.upper().replace(' ', '-')}-{_version}" for form in _forms}
+RULES += [(name, [name]) for name in dict.fromkeys(NAMES.values())]
+NAME_WORDS = max(name.count(" ") + 1 for name in NAMES)
+# What stands before the name of a licence that a sentence states.
+STATED = re.compile(
+    r"\b(?:(released|distributed|redistributed|published|available|provided) under|terms(?: and conditions)? (of)|licensed under|spdx license identifier)\b"
+)
+# "Licensed under" and an identifier are about licences; the rest only if the word follows.
+_BACK = r"(?: (?:the|an?|terms|of))* (?!(?:the|an?|terms|of|this|these|your|such|same|license)\b)"
+NAMED = re.compile(_BACK + r"(?:(?!(?:the|an?|this|with|without|is)\b)\w+ ){1,8}?license\b")
+NAMED_ALONE = re.compile(_BACK + r"\w")
+JOINING = {"a", "an", "and", "both", "either", "of", "or", "terms", "the", "this"}
 # Every known sentence has one of these; a text without them is not cut into sentences.
-HINT = re.compile("licen[sc]e|redistribut|permission|copyright|reserved|free software", re.IGNORECASE)
-# Sentences end at a mark before white space or at an empty line.
-SENTENCE_END = re.compile(r"[.!?:;]+(?=\s|$)|\n\s*\n")
+HINT = re.compile(
+    "licen[sc]e|redistribut|permission|copyright|reserved|free software|public domain|gpl|cc0|cc[ -]by|creative commons", re.IGNORECASE
+)
+# Sentences end at a mark before white space or at a line without a letter or digit.
+SENTENCE_END = re.compile(r"(?<!\bv)(?<!License-Identifier)[.!?:;]+(?=\s|$)|\n[^\w\n]*\n")
 
 
 def normal_form(sentence: str) -> str:
@@ -86,20 +150,45 @@ def normal_form(sentence: str) -> str:
     return re.sub(r"\blicence", "license", words)
 
 
+def stated_licences(sentence: str) -> list[str]:
+    """The licences that a sentence states by name; its normal form if it states an unknown one."""
+    form = normal_form(re.sub(r"(?<=\d)\+", " or later", sentence))
+    found, unknown = [], False
+    for stated in STATED.finditer(form):
+        rest = form[stated.end() :]
+        words = re.sub(r"\b(?:license|version|v)\b|\bv(?=\d)|(?<=pl)v(?=\d)", " ", rest).split()
+        at, before = 0, len(found)
+        while at < len(words):
+            size = next((n for n in range(NAME_WORDS, 0, -1) if " ".join(words[at : at + n]) in NAMES), 0)
+            if size:
+                found.append(NAMES[" ".join(words[at : at + size])])
+            elif words[at] not in JOINING:
+                break
+            at += size or 1
+        # "The license" or "this license" refers to one that is named elsewhere.
+        unknown |= len(found) == before and bool((NAMED if stated[1] or stated[2] else NAMED_ALONE).match(rest))
+    return found + [form] * unknown
+
+
 def sentence_ids(text: str) -> list[str]:
     """The identifiers of a text's licence sentences, in order.
 
     A sentence may run over several lines. Where it isn't known as a whole, its lines are
-    looked up one by one, which finds notices below a line without a full stop.
+    looked up one by one, which finds notices below a line without a full stop. What is not
+    known either way may state a licence by name.
     """
     found = []
     if HINT.search(text):
         for sentence in SENTENCE_END.split(text):
-            if HINT.search(sentence):
-                known = SENTENCES.get(normal_form(sentence))
-                found += [known] if known else [i for line in sentence.split("\n") if (i := SENTENCES.get(normal_form(line)))]
-            elif (form := normal_form(sentence)) in SENTENCES:
+            if (form := normal_form(sentence)) in SENTENCES:
                 found.append(SENTENCES[form])
+            elif HINT.search(sentence):
+                lines = [(line, SENTENCES.get(normal_form(line))) for line in sentence.split("\n")]
+                if any(known for _, known in lines):
+                    for line, known in lines:
+                        found += [known] if known else stated_licences(line)
+                else:
+                    found += stated_licences(sentence)
     return found
 
 

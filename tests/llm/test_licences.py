@@ -40,7 +40,54 @@ it under the terms of the GNU General Public License as published by
 the Free Software Foundation; either version 2 of the License, or
 (at your option) any later version.
 """
+LGPL = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+"""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+CC_NAMES = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivs",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 ORIGINALS = [
+    ("LGPL-2.1-or-later", LGPL),
+    ("LGPL-2.0-or-later", LGPL.replace("Lesser", "Library").replace("2.1", "2")),
+    ("LGPL-3.0-or-later", LGPL.replace("2.1", "3")),
+    ("AGPL-3.0-or-later", GPL_3.replace("GNU General", "GNU Affero General")),
+    ("MPL-2.0", MPL),
+    ("ISC", ISC),
+    ("0BSD", ISC.replace(", provided that the above\ncopyright notice and this permission notice appear in all copies", "")),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "This work is licensed under CC0 1.0 Universal."),
+    ("GPL-2.0-only", "It is distributed under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+    ("LGPL-2.0-only", "SPDX-License-Identifier: LGPL-2.0-only"),
+    ("LGPL-2.1-only", "SPDX-License-Identifier: LGPL-2.1-only"),
+    ("LGPL-3.0-only", "Licensed under the LGPLv3."),
+    ("LGPL-3.0-or-later", "Released under LGPLv3+."),
+    ("AGPL-3.0-only", "Licensed under the GNU Affero General Public License v3.0."),
+    ("MPL-1.1", "Licensed under the MPL 1.1."),
+    ("EPL-1.0", "Licensed under the Eclipse Public License 1.0."),
+    ("EPL-2.0", "This program is made available under the terms of the Eclipse Public License 2.0."),
+    ("Zlib", "Released under the zlib license."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    *[
+        (f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {name} {version} Unported License.")
+        for short, name in CC_NAMES.items()
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+    ],
+    ("CC-BY-NC-SA-3.0", "Licensed under CC BY-NC-SA 3.0."),
     ("MIT", MIT),
     ("MIT", "Released under the MIT License."),
     ("BSD-2-Clause", BSD_2),
@@ -61,10 +108,20 @@ ORIGINALS = [
 
 @pytest.mark.parametrize("name, text", ORIGINALS)
 def test_original_wording(name, text):
-    comment = "".join(f"# {line}\n" for line in text.splitlines())
+    comment = "".join(f"# {line}\n" for line in f"Example, a program\n\n{text}".splitlines())
     for notice in (text, f"Example, a program\n\n{text}\nMore text.", comment):
         assert licences.match_rules(licences.sentence_ids(notice)) == ([name], [])
 
 
 def test_every_licence_has_an_original():
     assert {name for name, _ in licences.RULES} == {name for name, _ in ORIGINALS}
+
+
+def test_unknown_and_several_licences():
+    scan = lambda text: licences.match_rules(licences.sentence_ids(text))
+    assert scan("This file is licensed under the Example Garden License.") == ([], ["this file is licensed under the example garden license"])
+    assert scan("SPDX-License-Identifier: Garden-1.0") == ([], ["spdx license identifier garden 1 0"])
+    assert scan("Licensed under either of the Apache License, Version 2.0 or the MIT license.") == (["Apache-2.0", "MIT"], [])
+    tail = """Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
+    an "AS IS" BASIS. See the GNU General Public License for more details. The terms of this license apply."""
+    assert scan(tail) == ([], []) and scan("The book was published under a new title, without a licence.") == ([], [])
