@@ -2,8 +2,8 @@
 
 A byte-pair vocabulary is learned from written language and code, so it needs few tokens
 for words and names and many for random characters. A long string with few characters per
-token is therefore reported as a secret, unless it is a known digest, a UUID or an
-identifier put together from words.
+token is therefore reported as a secret, unless it is a known digest, a UUID, a number or a
+row of neighbouring characters.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import base64
 import os
 import re
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +31,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+PIECE = re.compile("[A-Za-z0-9]+")
 UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 # MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hex.
 DIGEST_CHARS = {32, 40, 56, 64, 96, 128}
 DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+")
-IDENTIFIER_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
-# Words of an identifier have this many characters or more on average.
-IDENTIFIER_PART_CHARS = 3.0
-# Random base-64 text has about 1.5 characters per token, words have 2.5 and more.
+# Random text has 1.3 to 1.7 characters per token, by its alphabet; words have 2.5 and more.
 CHARS_PER_TOKEN = 2.0
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,13 +61,17 @@ def _encoding(vocabulary: bytes):
 
 
 def is_known(candidate: str) -> bool:
-    """Whether a string is a digest, a UUID or an identifier made of words and numbers."""
+    """Whether a string is a digest, a UUID, a number or mostly a row like ``abcdef`` or ``======``."""
     if len(candidate) in DIGEST_CHARS and DIGEST.fullmatch(candidate) or UUID.fullmatch(candidate):
         return True
-    if not (re.search("[0-9]", candidate) or re.search("[a-z][A-Z]", candidate)):
-        return True
-    parts = IDENTIFIER_PART.findall(candidate)
-    return sum(map(len, parts)) >= IDENTIFIER_PART_CHARS * len(parts)
+    steps = np.abs(np.diff(np.frombuffer(candidate.encode(), np.uint8).astype(int)))
+    return not re.search("[A-Za-z]", candidate) or 2 * int((steps <= 1).sum()) > len(candidate)
+
+
+def count_tokens(encoding, candidate: str) -> int:
+    """The tokens of a string; capitals count as small letters if these need fewer."""
+    forms = {candidate, candidate.lower()} if candidate.isupper() else {candidate}
+    return min(len(encoding.encode_ordinary(form)) for form in forms)
 
 
 def scan(text: str, encoding, chars_per_token: float) -> list[tuple]:
@@ -84,7 +87,7 @@ def scan(text: str, encoding, chars_per_token: float) -> list[tuple]:
             at += 1
         if at < len(by_form) and by_form[at][0] < end or is_known(m[0]):
             continue
-        ratio = len(m[0]) / len(encoding.encode_ordinary(m[0]))
+        ratio = len(m[0]) / max(sum(count_tokens(encoding, piece) for piece in PIECE.findall(m[0])), 1)
         if ratio <= chars_per_token:
             found.append((RANDOM, start, end, ratio))
     kinds = [*FORMS, RANDOM]

@@ -2,7 +2,9 @@
 
 import hashlib
 import os
+import random
 import re
+import string
 
 import pytest
 from conftest import data_dir
@@ -95,6 +97,39 @@ def test_random_strings_are_secrets_but_names_and_digests_are_not(spark):
     assert found == [["random"], ["random"], [], [], [], []]
 
 
+ALPHABETS = {
+    "base 32": string.ascii_uppercase + "234567",
+    "small letters and digits": string.ascii_lowercase + string.digits,
+    "capitals and digits": string.ascii_uppercase + string.digits,
+    "letters and digits": string.ascii_letters + string.digits,
+    "base 64": string.ascii_letters + string.digits + "+/",
+    "base 64 for URLs": string.ascii_letters + string.digits + "-_",
+}
+
+
+@pytest.fixture(scope="module")
+def encoding():
+    with open(secrets.default_vocabulary(), "rb") as f:
+        return secrets._encoding(f.read())
+
+
+def recall(encoding, alphabet, text="{}"):
+    """The share of 500 made-up random keys that are covered by a random span."""
+    draw, found = random.Random(8), 0
+    for _ in range(500):
+        key = "".join(draw.choice(ALPHABETS[alphabet]) for _ in range(draw.randrange(24, 41)))
+        spans = secrets.scan(text.format(key), encoding, secrets.CHARS_PER_TOKEN)
+        start = text.index("{}")
+        # A few characters at an end may look like a word.
+        found += any(s[0] == "random" and s[1] <= start + 6 and s[2] >= start + len(key) - 6 for s in spans)
+    return found / 500
+
+
+@pytest.mark.parametrize("alphabet", ALPHABETS)
+def test_random_keys_of_each_alphabet_are_secrets(encoding, alphabet):
+    assert recall(encoding, alphabet) > 0.98
+
+
 def test_redacted_texts_have_no_secrets_and_keep_the_rest(docs):
     clean = secrets.redact(docs)
     assert clean.columns == docs.columns
