@@ -31,8 +31,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-PIECE = re.compile("[A-Za-z0-9]+")
-UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+CANDIDATE_CHARS = 20
+# A UUID, or characters between two of "+/_=-".
+PIECE = re.compile(r"(?<![A-Za-z0-9])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])|[A-Za-z0-9]+")
+# Longer pieces are judged in parts. A secret has a random part of some length; shorter ones are abbreviations.
+PART_CHARS, RANDOM_PART_CHARS = 64, 8
 # MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hex.
 DIGEST_CHARS = {32, 40, 56, 64, 96, 128}
 DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+")
@@ -60,12 +63,12 @@ def _encoding(vocabulary: bytes):
     return _encodings[key]
 
 
-def is_known(candidate: str) -> bool:
-    """Whether a string is a digest, a UUID, a number or mostly a row like ``abcdef`` or ``======``."""
-    if len(candidate) in DIGEST_CHARS and DIGEST.fullmatch(candidate) or UUID.fullmatch(candidate):
+def is_known(piece: str) -> bool:
+    """Whether a piece is a digest, a UUID or mostly a row like ``abcdef``."""
+    if "-" in piece or len(piece) in DIGEST_CHARS and DIGEST.fullmatch(piece):
         return True
-    steps = np.abs(np.diff(np.frombuffer(candidate.encode(), np.uint8).astype(int)))
-    return not re.search("[A-Za-z]", candidate) or 2 * int((steps <= 1).sum()) > len(candidate)
+    steps = np.abs(np.diff(np.frombuffer(piece.encode(), np.uint8).astype(int)))
+    return len(piece) >= RANDOM_PART_CHARS and 2 * int((steps <= 1).sum()) > len(piece)
 
 
 def count_tokens(encoding, candidate: str) -> int:
@@ -74,6 +77,56 @@ def count_tokens(encoding, candidate: str) -> int:
     return min(len(encoding.encode_ordinary(form)) for form in forms)
 
 
+def best_stretches(scores: list[float]) -> list[tuple[int, int]]:
+    """The separate stretches of highest sum, as first and end index (Ruzzo and Tompa's method).
+
+    These are the stretch with the highest sum, then those of what lies before and after it.
+    """
+    done, open_, total = [], [], 0.0
+    for i, score in enumerate(scores):
+        before, total = total, total + score
+        if score <= 0:
+            continue
+        first, low = i, before
+        while True:
+            at = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][2] < low), None)
+            if at is None:
+                # Nothing that follows can be joined to the stretches so far.
+                done += open_
+                open_ = []
+                break
+            if open_[at][3] >= total:
+                break
+            first, low = open_[at][0], open_[at][2]
+            del open_[at:]
+        open_.append((first, i + 1, low, total))
+    return [(first, end) for first, end, _, _ in done + open_]
+
+
+def random_stretches(run: str, encoding, chars_per_token: float) -> list[tuple[int, int, float]]:
+    """Start, end and characters per token of the random strings in a run of key characters.
+
+    Words before or after a random string, as in a path or an assignment, don't hide it.
+    """
+    parts, scores = [], []
+    for m in PIECE.finditer(run):
+        known = is_known(m[0])
+        for start in range(m.start(), m.end(), PART_CHARS):
+            end = min(start + PART_CHARS, m.end())
+            tokens = 0 if known else count_tokens(encoding, run[start:end])
+            score = tokens * chars_per_token - (end - start)
+            parts.append((start, end, tokens))
+            # Nothing makes up for a known piece; numbers count neither way.
+            scores.append(-float(len(run)) * chars_per_token if known else min(score, 0) if run[start:end].isdigit() else score)
+    found = []
+    for first, last in best_stretches(scores):
+        start, end = parts[first][0], parts[last - 1][1]
+        longest = max(e - s for (s, e, _), score in zip(parts[first:last], scores[first:last], strict=True) if score > 0)
+        if end - start >= CANDIDATE_CHARS and longest >= RANDOM_PART_CHARS:
+            found.append((start, end, sum(e - s for s, e, _ in parts[first:last]) / sum(t for _, _, t in parts[first:last])))
+    return found
+
+
 def scan(text: str, encoding, chars_per_token: float) -> list[tuple]:
     """The secrets of one text as (kind, start, end, characters per token), by start."""
     found = [("assign", *m.span(), None) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGNED_CHARS]
@@ -82,14 +135,17 @@ def scan(text: str, encoding, chars_per_token: float) -> list[tuple]:
     by_form = sorted((start, end) for _, start, end, _ in found)
     at = 0
     for m in CANDIDATE.finditer(text):
-        start, end = m.span()
+        start = m.start()
         while at < len(by_form) and by_form[at][1] <= start:
             at += 1
-        if at < len(by_form) and by_form[at][0] < end or is_known(m[0]):
-            continue
-        ratio = len(m[0]) / max(sum(count_tokens(encoding, piece) for piece in PIECE.findall(m[0])), 1)
-        if ratio <= chars_per_token:
-            found.append((RANDOM, start, end, ratio))
+        # What the forms leave of the run is tested.
+        gaps, k = [], at
+        while k < len(by_form) and by_form[k][0] < m.end():
+            gaps.append((start, by_form[k][0]))
+            start, k = max(start, by_form[k][1]), k + 1
+        for first, end in [*gaps, (start, m.end())]:
+            if end - first >= CANDIDATE_CHARS:
+                found += [(RANDOM, first + s, first + e, ratio) for s, e, ratio in random_stretches(text[first:end], encoding, chars_per_token)]
     kinds = [*FORMS, RANDOM]
     return sorted(found, key=lambda s: (s[1], kinds.index(s[0])))
 

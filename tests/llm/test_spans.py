@@ -130,6 +130,21 @@ def test_random_keys_of_each_alphabet_are_secrets(encoding, alphabet):
     assert recall(encoding, alphabet) > 0.98
 
 
+@pytest.mark.parametrize("before", ["/services/integration/webhook/production/", "production_database_connection_credential="])
+@pytest.mark.parametrize("alphabet", ALPHABETS)
+def test_words_do_not_hide_a_random_key(encoding, alphabet, before):
+    assert recall(encoding, alphabet, before + "{}/settings/general") > 0.98
+
+
+def test_only_the_random_piece_is_reported(encoding):
+    # A made-up key between words; then names, a number and a UUID in a path.
+    key = "kJ8vQz2xW9pLm4RtYb7NcXs1"
+    text = f"/integration/webhook/{key}/production/settings"
+    assert [text[s[1] : s[2]] for s in secrets.scan(text, encoding, 2.0)] == [key]
+    names = ["SQL_GROUPED_AGG_PANDAS_UDF", "/users/123e4567-e89b-12d3-a456-426614174000/orders/2024-01-02-000017", "a_b_c_d_e_f_g_h_i_j_k_l"]
+    assert [secrets.scan(name, encoding, 2.0) for name in names] == [[], [], []]
+
+
 def test_redacted_texts_have_no_secrets_and_keep_the_rest(docs):
     clean = secrets.redact(docs)
     assert clean.columns == docs.columns
