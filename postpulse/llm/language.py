@@ -3,8 +3,9 @@
 Each language has a codeword of bits. For each bit a binary classifier over hashed n-grams
 tells the languages with a 1 from those with a 0. A text gets the language whose codeword
 lies nearest to the classifiers' margins, where a classifier counts for a language as much
-as it was right about it on labelled texts that it was not fitted on. A text with no clear
-winner is ambiguous.
+as it was right about it on labelled texts that it was not fitted on. A text is ambiguous if
+its language leads the next one by much less per n-gram than on such labelled texts: it then
+mixes languages, or is in one that was not learned.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ TEXTS_PER_LANGUAGE = 4_000
 COUNTING_TASKS = 8
 # The n-grams at one place depend on each other; their log-odds count by this factor.
 DAMPING = 0.2
+# A text's lead over the usual one. Where a quarter of a text is in the next language, half is left.
 AMBIGUOUS_BELOW = 0.5
 PIECE_CHARS = 1 << 20
 
@@ -74,6 +76,7 @@ class Model(NamedTuple):
     code: np.ndarray  # languages x bits
     weights: np.ndarray  # buckets x bits, log-odds of a bit's 1 against its 0
     trust: np.ndarray  # languages x bits, summing to 1 for each language
+    usual_lead: np.ndarray  # by language, per n-gram, on texts not fitted on; 0 if there were none
 
 
 def _weights(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
@@ -89,12 +92,17 @@ def _margins(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return counts @ weights * DAMPING
 
 
-def decode(margins: np.ndarray, model: Model) -> tuple[str, float]:
-    """The language with the smallest weighted loss and its share of the exponential weights."""
-    losses = (model.trust * np.logaddexp(0, -model.code * margins)).sum(1) * model.code.shape[1]
-    likely = np.exp(losses.min() - losses)
+def _losses(margins: np.ndarray, code: np.ndarray, trust: np.ndarray) -> np.ndarray:
+    return (trust * np.logaddexp(0, -code * margins)).sum(1) * code.shape[1]
+
+
+def decode(counts: np.ndarray, model: Model) -> tuple[str, float]:
+    """The language with the smallest weighted loss and its share, 1 at most, of the usual lead over the next."""
+    losses = _losses(_margins(counts, model.weights), model.code, model.trust)
     best = int(losses.argmin())
-    return model.languages[best], float(likely[best] / likely.sum())
+    usual = model.usual_lead[best] * counts.sum()
+    lead = np.delete(losses, best).min(initial=np.inf) - losses[best]
+    return model.languages[best], float(min(lead / usual, 1)) if usual > 0 else 1.0
 
 
 def _count_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,13 +141,19 @@ def fit_languages(
     code = codewords(len(languages))
     zero = np.zeros(BUCKETS, dtype=np.int64)
     parts = np.array([[sums.get((lang, fold), zero) for fold in range(4)] for lang in languages]).reshape(-1, 4, BUCKETS)
-    right = np.full(code.shape, 0.5)
+    right, margins = np.full(code.shape, 0.5), []
     for fold in range(4):
         weights = _weights(parts.sum(1) - parts[:, fold], code)
         size = np.maximum(parts[:, fold].sum(1, keepdims=True), 1)
         # How surely a text of 50 n-grams of the language falls on the right side.
-        right += 1 / (1 + np.exp(-code * _margins(parts[:, fold] / size * 50, weights)))
-    return Model(languages, code, _weights(parts.sum(1), code), right / right.sum(1, keepdims=True))
+        margins.append(_margins(parts[:, fold] / size * 50, weights))
+        right += 1 / (1 + np.exp(-code * margins[-1]))
+    trust, usual = right / right.sum(1, keepdims=True), np.zeros(len(languages))
+    for at in range(len(languages) if len(languages) > 1 else 0):
+        # Long texts of 1,000 n-grams, from folds that others could be fitted for.
+        losses = [_losses(20 * margins[f][at], code, trust) for f in range(4) if 0 < parts[at, f].sum() < parts[at].sum()]
+        usual[at] = max(np.mean([np.delete(x, at).min() - x[at] for x in losses]) / 1000, 0) if losses else 0
+    return Model(languages, code, _weights(parts.sum(1), code), trust, usual)
 
 
 _NAMES = ["lang_pred", "score", "ambiguous"]
@@ -159,7 +173,7 @@ def language_of(spark: SparkSession, model: Model, text: Column, ambiguous_below
             letters = text.decode() if text else ""
             if not fitted.languages or not any(map(str.isalpha, letters)):
                 return UNDETERMINED, 0.0, False
-            lang, score = decode(_margins(ngram_counts(letters), fitted.weights), fitted)
+            lang, score = decode(ngram_counts(letters), fitted)
             return lang, score, score < ambiguous_below
 
         return identify

@@ -67,6 +67,19 @@ def test_languages_of_held_out_documents(spark, folder):
     assert right > 0.98 and ambiguous < 0.01
 
 
+def test_mixed_and_unknown_languages_are_ambiguous(spark, folder):
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    texts = {}
+    for row in docs.filter(language.held_out() & F.col("text").rlike("[a-z]{2}")).select("lang", "text").orderBy("doc_id").collect():
+        texts.setdefault(row.lang, []).append(row.text)
+    halves = [a[:n] + "\n" + b[:n] for a, b in zip(texts["en"], texts["de"]) for n in [min(len(a), len(b))]]
+    share = lambda model, some: language.identify_languages(frame(spark, some), model).agg(F.avg(F.col("ambiguous").cast("int"))).first()[0]
+    learned = docs.filter(~language.held_out())
+    model = language.fit_languages(learned)
+    assert share(model, halves) > 0.95 and share(model, texts["en"] + texts["de"]) < 0.01
+    assert share(language.fit_languages(learned.filter("lang != 'es'")), texts["es"]) > 0.95
+
+
 def test_texts_without_letters_and_labels(spark):
     texts = [None, "", "12 !?", "the house", "das Haus", "the " * 300_000]
     labelled = frame(spark, texts).withColumn("lang", F.when(F.col("doc_id") == 3, "en").when(F.col("doc_id") == 4, "de"))
