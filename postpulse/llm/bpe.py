@@ -28,7 +28,7 @@ from postpulse.llm.secrets import SPLIT
 
 CONTRACTIONS = ["'s", "'t", "'re", "'ve", "'m", "'ll", "'d"]
 # Fragments that a worker remembers before it starts anew.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 # Words up to this length are merged by looking at all pairs each time.
 SHORT_BYTES = 100
 NEVER = 1 << 31
@@ -54,8 +54,9 @@ class Vocabulary(dict):
         letters, ids = byte_letters(), content["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         as_bytes = {token: bytes(letters[c] for c in token) for token in ids}
-        self.tokens = {ids[token]: value for token, value in as_bytes.items()}
-        self.tokens |= {i: token.encode() for token, i in self.special.items()}
+        by_id = {ids[token]: value for token, value in as_bytes.items()} | {i: token.encode() for token, i in self.special.items()}
+        tokens = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
+        self.starts, self.bytes = np.cumsum([0, *map(len, tokens)]), np.frombuffer(b"".join(tokens), np.uint8)
         self.of_byte = [ids.get(letter) for letter, _ in sorted(letters.items(), key=lambda pair: pair[1])]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in content["model"]["merges"]]
         self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
@@ -96,8 +97,10 @@ class Vocabulary(dict):
             at = ranks.index(rank)
             ids[at : at + 2] = [self.merged[rank]]
             del ranks[at]
-            for start in range(max(at - 1, 0), min(at + 1, len(ranks))):
-                ranks[start] = rank_of((ids[start], ids[start + 1]), NEVER)
+            if at:
+                ranks[at - 1] = rank_of((ids[at - 1], ids[at]), NEVER)
+            if at < len(ranks):
+                ranks[at] = rank_of((ids[at], ids[at + 1]), NEVER)
         return ids
 
     def _merge_long(self, word: bytes) -> list[int]:
@@ -138,6 +141,10 @@ class Vocabulary(dict):
             text = whole[start:].encode()
         return (np.frombuffer(b"".join([*packed, self.encode(text)]), np.int32),)
 
+    def decode(self, ids: np.ndarray) -> str:
+        known = ids[(ids >= 0) & (ids < len(self.starts) - 1)].astype(np.int64)
+        return self.bytes[texts.postings(self.starts, known)].tobytes().decode("utf-8", "replace")
+
 
 def _vocabulary(file: bytes) -> Vocabulary:
     """The vocabulary of a file, built once in each Python worker."""
@@ -174,10 +181,9 @@ def decode_ids(df: DataFrame, vocabulary: str | None = None, ids_col: str = "tok
     file = _shared_file(df.sparkSession, vocabulary)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = _vocabulary(file.value).tokens.get
+        text_of = _vocabulary(file.value).decode
         for batch in batches:
-            found = (None if ids is None else b"".join([token(i, b"") for i in ids]) for ids in batch.to_pylist())
-            yield pa.array([None if text is None else text.decode("utf-8", "replace") for text in found], pa.string())
+            yield pa.array([text_of(ids.values.to_numpy(zero_copy_only=False)) if ids.is_valid else None for ids in batch], pa.string())
 
     decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return df.withColumn(out_col, F.arrow_udf(decode, "string")(F.col(ids_col)))
