@@ -1,7 +1,7 @@
 """The trend report: every table behind the report's charts from one pass over the posts.
 
 The posts are counted once per ``(day, sentiment, content_type)``; that table holds at
-most one row per calendar day and label pair, is cached, and every report table is a
+most one row per calendar day and label pair, is checkpointed, and every report table is a
 roll-up of it. The row-level data is therefore scanned once, however many report tables
 are asked for.
 """

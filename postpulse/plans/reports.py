@@ -68,12 +68,7 @@ PEAK_WINDOW_POSTS_SQL = f"WITH {POSTS_CTE}, {PEAK_CTE} SELECT id, date, day, tex
 
 
 def _label_counts(spark: SparkSession, tables_dir: str, task: str) -> DataFrame:
-    """Posts per ``(day, label)`` of one task, cached.
-
-    The table has at most one row per calendar day and label, whatever the data size.
-    Caching it lets the peak, the window and the totals of a report read one
-    aggregate instead of scanning the posts once per use.
-    """
+    """Posts per ``(day, label)`` of one task: at most one row per calendar day and label, whatever the data size."""
     posts = labelled_posts(spark, tables_dir, (task,))
     return trends.day_label_counts(posts, task)
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.lexicon import LOWERED, with_lowered
 from postpulse.operators import trends
+from postpulse.operators.change_points import periods_of
 from postpulse.operators.topics import collect_topics, match_topics
-from postpulse.plans.inputs import lexicons
+from postpulse.plans.inputs import labelled_posts, lexicons
 from postpulse.plans.sql_common import full_lower, posted_at, sentiment
 from postpulse.sources import tables
 
@@ -103,3 +104,15 @@ TOPIC_PEAK_DAYS_SQL = (
     "r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY count DESC, day ASC) AS rk FROM d) "
     "SELECT topic, day, count, positive, negative, neutral FROM r WHERE rk = 1"
 )
+
+
+def topic_opinion_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods between lasting changes of opinion, per topic and, under a null topic, overall.
+
+    A day's balance is its share of positive posts less that of negative ones.
+    """
+    overall = trends.day_label_counts(labelled_posts(spark, tables_dir), "sentiment").filter("day is not null")
+    counts = topic_trend(spark, tables_dir).unionByName(overall.withColumn("topic", F.lit(None).cast("string")))
+    signed = F.when(F.col("sentiment") == "Positive", F.col("count")).when(F.col("sentiment") == "Negative", -F.col("count")).otherwise(0)
+    daily = counts.groupBy("topic", "day").agg((F.sum(signed) / F.sum("count")).alias("balance"))
+    return periods_of(daily, "topic", "balance")

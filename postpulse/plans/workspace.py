@@ -14,7 +14,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from postpulse import __version__
 
@@ -43,3 +43,10 @@ def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Output folder of ``job`` run over the tables in ``tables_dir``."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return posixpath.join(shared_dir(spark), "postpulse", __version__, job, digest)
+
+
+def stored(df: DataFrame, job: str, tables_dir: str) -> DataFrame:
+    """``df`` as a table in the shared job folder, so that later steps neither compute it again nor lose it."""
+    path = new_job_dir(df.sparkSession, job, tables_dir)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

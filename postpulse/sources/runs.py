@@ -1,7 +1,7 @@
 """Results that are published again and again: each lands in a fresh folder, recorded when complete.
 
-Running counts and retrained models must replace what readers see without deleting
-anything. Each write therefore goes to a new ``run-<UTC time>-<id>`` folder below the
+Running counts, retrained models and repeated jobs must replace what readers see without
+deleting anything. Each write therefore goes to a new ``run-<UTC time>-<id>`` folder below the
 output location and, once complete, is appended to a small ``_runs`` table beside it.
 Readers resolve the newest recorded run; a half-written run is never recorded, so it is
 never read. Earlier runs stay in place until their owner removes them.
@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,9 +48,26 @@ def latest(spark: SparkSession, base: str) -> str | None:
     return newest.path if newest else None
 
 
-def write_parquet(df: DataFrame, base: str) -> str:
-    """Write ``df`` as a new run of the Parquet table at ``base``; the run's folder."""
+def current(spark: SparkSession, base: str) -> str:
+    """Where readers of ``base`` find its result: the newest recorded run, else ``base`` itself."""
+    return latest(spark, base) or base
+
+
+def write(spark: SparkSession, base: str, save: Callable[[str], object], replace: bool = False) -> str:
+    """Let ``save`` write a result at ``base``, which must not exist yet, and return its place.
+
+    With ``replace`` the result becomes a new run below ``base``, which takes the place of
+    anything written there before.
+    """
+    if not replace:
+        save(base)
+        return base
     path = new_run(base)
-    df.write.parquet(path)
-    record_run(df.sparkSession, base, path)
+    save(path)
+    record_run(spark, base, path)
     return path
+
+
+def write_parquet(df: DataFrame, base: str) -> str:
+    """Write ``df`` as a new run of the Parquet table at ``base``; the run's folder."""
+    return write(df.sparkSession, base, df.write.parquet, replace=True)
