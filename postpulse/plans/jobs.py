@@ -13,6 +13,7 @@ Command line::
     python -m postpulse.plans.jobs drop     --labelled LABELLED --out CLEANED
     python -m postpulse.plans.jobs report   --cleaned CLEANED --out REPORT
     python -m postpulse.plans.jobs polarity --tables DIR --out COUNTS_TSV
+    python -m postpulse.plans.jobs lemmas   --tables DIR --out LEMMAS
     python -m postpulse.plans.jobs export   --labelled LABELLED --out CSV_FOLDER
 
 Add ``--replace`` to publish a new result at a location that holds one.
@@ -27,11 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.functions.lexicon import LOWERED, with_lowered
+from postpulse.functions.text import clean_text, split_words
 from postpulse.operators.counts import pair_counts
 from postpulse.operators.enrich import enrich
 from postpulse.operators.lemmatize import collect_lemmas
 from postpulse.operators.report import report_rows, report_tables
+from postpulse.operators.terms import post_token_counts
 from postpulse.operators.trends import with_post_day
+from postpulse.operators.word_endings import base_forms, held_out_share
 from postpulse.plans.inputs import lexicons
 from postpulse.plans.reports import polarity_counts
 from postpulse.plans.workspace import new_job_dir, stored
@@ -39,6 +43,28 @@ from postpulse.sources import csv, runs, tables
 from postpulse.sources.schemas import CLEANED_POSTS, CSV_POSTS, IDENTITY_COLUMNS, LABELLED_POSTS
 
 
+def corpus_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``form`` and ``posts`` for each distinct word of the cleaned posts."""
+    return post_token_counts(
+        tables.raw_posts(spark, tables_dir).select(split_words(clean_text("text")).alias("words")), "words"
+    ).toDF("form", "posts")
+
+
+def extend_lemma_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base forms for the words of the posts that the lemma table lacks, learned from its endings."""
+    lemmas = collect_lemmas(tables.lemma_forms(spark, tables_dir))
+    return base_forms(corpus_words(spark, tables_dir), lemmas).select("form", "lemma", "posts")
+
+
+def run_extend_lemmas(spark: SparkSession, tables_dir: str, output_path: str, replace: bool = False) -> float:
+    """Write the base forms that the lemma table lacks; the share of listed forms that the rules get right.
+
+    Each listed form is tested with rules learned without it.
+    """
+    runs.write(spark, output_path, extend_lemma_table(spark, tables_dir).write.parquet, replace)
+    return held_out_share(corpus_words(spark, tables_dir), collect_lemmas(tables.lemma_forms(spark, tables_dir)))
+
+
 def labelled_posts_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled posts of a data folder, as a lazy plan."""
     posts = tables.raw_posts(spark, tables_dir)
@@ -148,7 +174,7 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="job", required=True)
     for name, inputs in (
         ("enrich", ["--tables"]), ("csv", ["--tables"]), ("drop", ["--labelled"]), ("report", ["--cleaned"]),
-        ("polarity", ["--tables"]), ("export", ["--labelled"]),
+        ("polarity", ["--tables"]), ("export", ["--labelled"]), ("lemmas", ["--tables"]),
     ):
         p = sub.add_parser(name)
         for flag in inputs:
@@ -168,6 +194,8 @@ def main(argv: list[str] | None = None) -> None:
         run_trend_report(spark, args.cleaned, args.out, replace=args.replace)
     elif args.job == "polarity":
         run_polarity_counts(spark, args.tables, args.out, replace=args.replace)
+    elif args.job == "lemmas":
+        print(f"right on held-out forms: {run_extend_lemmas(spark, args.tables, args.out, replace=args.replace):.1%}")
     elif args.job == "export":
         run_export_labelled_csv(spark, args.labelled, args.out, replace=args.replace)
 

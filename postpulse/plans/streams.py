@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from postpulse.plans.inputs import lexicons
 from postpulse.plans.sql_common import POSTS_CTE
 from postpulse.plans.workspace import job_dir
+from postpulse.sources.schemas import RAW_POSTS
 from postpulse.sources.tables import table_path
 from postpulse.streaming import posts as streams
 
@@ -54,6 +55,13 @@ def stream_label_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
+def stream_unique_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post once, although the collector delivers some again; appended by a restartable stream."""
+    sink, checkpoint = _paths(spark, "stream_unique_posts", tables_dir)
+    streams.run(streams.append_to_table(streams.unique_posts_stream(_source(spark, tables_dir)), sink, checkpoint))
+    return spark.read.schema(RAW_POSTS).parquet(sink)
+
+
 def stream_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running posts per UTC day and sentiment, kept as streaming state."""
     return _counts(spark, tables_dir, "stream_sentiment_counts", "sentiment").select("day", "sentiment", "count")

@@ -9,6 +9,7 @@ Command line::
     python -m postpulse.streaming.jobs labels   --landing DIR --lexicon LEXICON --sink SINK --checkpoint CK
     python -m postpulse.streaming.jobs counts   --landing DIR --lexicon LEXICON --task sentiment --sink SINK --checkpoint CK
     python -m postpulse.streaming.jobs volume   --landing DIR --sink SINK --checkpoint CK
+    python -m postpulse.streaming.jobs unique   --landing DIR --sink SINK --checkpoint CK
     python -m postpulse.streaming.jobs windowed --landing DIR --lexicon LEXICON --delay "1 day" --sink SINK --checkpoint CK
 """
 
@@ -33,6 +34,12 @@ def label_job(spark, landing: str, lexicon_table: str, sink: str, checkpoint: st
     return streams.append_to_table(labelled, sink, checkpoint, available_now=once)
 
 
+def unique_job(spark, landing: str, sink: str, checkpoint: str, once: bool = True, max_files_per_trigger: int | None = None):
+    """Append every landed post to ``sink`` once, without the copies that land within a week."""
+    source = streams.read_posts(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    return streams.append_to_table(streams.unique_posts_stream(source), sink, checkpoint, available_now=once)
+
+
 def counts_job(spark, landing: str, lexicon_table: str | None, task: str | None, sink: str, checkpoint: str,
                once: bool = True):
     """Publish the running posts per UTC day (and label of ``task``) to ``sink`` after each trigger."""
@@ -54,13 +61,13 @@ def windowed_job(spark, landing: str, lexicon_table: str, sink: str, checkpoint:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="postpulse.streaming.jobs", description="Run a postpulse streaming job.")
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("labels", "counts", "volume", "windowed"):
+    for name in ("labels", "counts", "volume", "unique", "windowed"):
         p = sub.add_parser(name)
         p.add_argument("--landing", required=True)
         p.add_argument("--sink", required=True)
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
-        if name != "volume":
+        if name not in ("volume", "unique"):
             p.add_argument("--lexicon", required=True)
         if name in ("counts", "windowed"):
             p.add_argument("--task", choices=["sentiment", "content_type"], default="sentiment")
@@ -73,6 +80,8 @@ def main(argv: list[str] | None = None) -> None:
         query = label_job(spark, args.landing, args.lexicon, args.sink, args.checkpoint, once)
     elif args.job == "counts":
         query = counts_job(spark, args.landing, args.lexicon, args.task, args.sink, args.checkpoint, once)
+    elif args.job == "unique":
+        query = unique_job(spark, args.landing, args.sink, args.checkpoint, once)
     elif args.job == "volume":
         query = counts_job(spark, args.landing, None, None, args.sink, args.checkpoint, once)
     else:

@@ -17,6 +17,10 @@ posts that arrive more than the allowed delay behind the newest post are dropped
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +84,30 @@ def windowed_counts_stream(posts: DataFrame, lexicon: Lexicon, delay: str = "1 d
     )
 
 
+def _first_rows(key: str, time: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that keeps the earliest row of each key of a partition."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+        if rows is not None:
+            rows = rows.sort_by([(key, "ascending"), (time, "ascending")])
+            keys = rows[key].to_numpy()
+            yield from rows.take(np.flatnonzero(np.append([True], keys[1:] != keys[:-1])[: len(keys)])).to_batches()
+
+    return keep
+
+
+def unique_posts_stream(posts: DataFrame, key: str = "id", time: str = "ingested_at", remembered: str = "7 days") -> DataFrame:
+    """Each arriving post once: copies that land within ``remembered`` of the first are dropped.
+
+    Spark's deduplication keeps whichever copy of a trigger comes first in a partition, so the
+    earliest one is chosen before. That holds a partition of one trigger in memory; limit the
+    files per trigger when catching up. Ids are forgotten once the watermark has passed them.
+    """
+    earliest = posts.repartition(key).mapInArrow(_first_rows(key, time), posts.schema)
+    return earliest.withWatermark(time, remembered).dropDuplicatesWithinWatermark([key])
+
+
 def append_to_table(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     """Append a stream to a Parquet table, exactly once; returns the started query."""
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
+import itertools
 import os
 import tempfile
+from collections import defaultdict
 
 from conftest import data_dir, rows_of
 from pyspark.sql import functions as F
 
 from postpulse.plans import reports
+from postpulse.plans import streams as streams_plans
 from postpulse.plans.inputs import labelled_posts, lexicons
 from postpulse.sources import tables
+from postpulse.streaming import jobs
 from postpulse.streaming import posts as streams
 
 
@@ -133,3 +138,30 @@ def test_streaming_job_entry_points(spark):
     volume = streams.read_counts(spark, os.path.join(work, "volume"))
     want = reports.daily_volume(spark, tables_dir).filter(F.col("day").isNotNull())
     assert rows_of(volume.collect()) == rows_of(want.collect())
+
+
+def test_unique_posts_across_restarts(spark):
+    tables_dir = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="stream-unique-")
+    landing, sink, checkpoint = (os.path.join(work, x) for x in ("landing", "sink", "checkpoint"))
+    for first, last in ((0, 3), (3, 6)):
+        stage(spark, tables_dir, landing, 6, first, last)
+        streams.run(jobs.unique_job(spark, landing, sink, checkpoint, max_files_per_trigger=1))
+    posts = tables.raw_posts(spark, tables_dir)
+    rows, kept = posts.collect(), spark.read.schema(posts.schema).parquet(sink).collect()
+    assert {r.id for r in kept} == {r.id for r in rows} and set(map(tuple, kept)) <= set(map(tuple, rows))
+    times = defaultdict(list)
+    for r in sorted(kept, key=lambda r: r.ingested_at):
+        times[r.id].append(r.ingested_at)
+    first = {}
+    for r in rows:
+        first[r.id] = min(first.get(r.id, r.ingested_at), r.ingested_at)
+    assert len(rows) > len(kept) and all(t[0] == first[i] for i, t in times.items())
+    assert all(b - a > datetime.timedelta(days=7) for t in times.values() for a, b in itertools.pairwise(t))
+
+
+def test_unique_posts_of_one_trigger(spark):
+    kept = streams_plans.stream_unique_posts(spark, data_dir("sf0.001"))
+    again = streams_plans.stream_unique_posts(spark, data_dir("sf0.001"))
+    ids = tables.raw_posts(spark, data_dir("sf0.001")).select("id").distinct().count()
+    assert kept.count() == again.count() == ids
