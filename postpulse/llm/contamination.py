@@ -4,7 +4,9 @@ The items are the documents of a small BM25 index; every passage of the training
 a query. As in block-max WAND, a passage is skipped if the best scores of its words can't
 reach the threshold, then blocks of items are skipped by the best scores within the block,
 and only the rest is scored. Items found this way are verified: enough of the word runs of
-their question and of their answer must occur in the document.
+their question and of their answer must occur in the document, or the whole item if it is short.
+
+Scripts that put no spaces between words are cut into characters, which then count as words.
 """
 
 from __future__ import annotations
@@ -30,16 +32,27 @@ BLOCK_PARTS = 8
 MIN_SCORE = 0.5
 RUN_WORDS = 5
 MIN_QUESTION, MIN_ANSWER = 0.5, 0.3
-# Shorter items occur by chance and are left out.
+# Shorter items must occur as they are, from the first word to the last.
 MIN_WORDS = 8
+# Thai to Khmer, Chinese, Japanese; their punctuation separates words.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u2fff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])|[\u3000-\u303f\uff00-\uff0f\uff1a-\uff20]")
 # Code points of the items in one index, which is broadcast; more items take more passes.
 INDEX_CHARS = 5_000_000
 
 
+class Weights(NamedTuple):
+    """Over all items: the number of parts, their mean length and, by sorted word, the parts that hold it."""
+
+    parts: int
+    mean_words: float
+    words: np.ndarray
+    holds: np.ndarray
+
+
 class Index(NamedTuple):
     """Postings are sorted by word; a word's postings lie between two of its ``starts``."""
 
-    items: list  # id, question runs and answer runs of each item
+    items: list  # id, question runs and answer runs of each item, and its words if it is short
     owner: np.ndarray  # the item of each part
     words: np.ndarray
     starts: np.ndarray
@@ -53,7 +66,10 @@ class Index(NamedTuple):
 
 def _plain_words(text: bytes) -> np.ndarray:
     """Hashes of the lower-cased words without punctuation, so that neither hides a word."""
-    return texts.word_hashes(text.decode().lower().encode().translate(_PLAIN))
+    plain = text.decode().lower()
+    if not plain.isascii():
+        plain = UNSPACED.sub(r" \1 ", plain)
+    return texts.word_hashes(plain.encode().translate(_PLAIN))
 
 
 _PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -70,17 +86,29 @@ def split_answer(text: str) -> tuple[str, str]:
     return (question, answer) if min(len(question.split()), len(answer.split())) >= RUN_WORDS + 2 else (text, "")
 
 
-def build_index(items: list[tuple]) -> Index:
+def _cut(words: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(words, -(-len(words) // PART_WORDS)) if len(words) else []
+
+
+def weigh_words(items: DataFrame) -> DataFrame:
+    """``word`` and ``size`` of each distinct word of each part of the items, with ``part`` to tell the parts apart."""
+    kernel = lambda: lambda text: ([part.view(np.int64) for part in _cut(_plain_words(text))] if text else [],)
+    cut = texts.per_text(kernel, "parts array<array<long>>", pa.struct([("parts", pa.list_(pa.list_(pa.int64())))]))
+    parts = items.select("group", F.explode(cut(F.concat_ws(" ", "text", "answer"))["parts"]).alias("words"))
+    return parts.select("group", F.size("words").alias("size"), F.explode(F.array_prepend(F.array_distinct("words"), F.lit(None))).alias("word"))
+
+
+def build_index(items: list[tuple], weights: Weights) -> Index:
     """Index items given as (id, question, answer)."""
     kept, owner, parts = [], [], []
     for name, question, answer in items:
         q, a = (_plain_words((part or "").encode()) for part in (question, answer))
         words = np.concatenate([q, a])
-        if len(words) >= MIN_WORDS:
-            for part in np.array_split(words, -(-len(words) // PART_WORDS)):
-                owner.append(len(kept))
-                parts.append(part)
-            kept.append((name, _runs(q), _runs(a)))
+        for part in _cut(words):
+            owner.append(len(kept))
+            parts.append(part)
+        if len(words):
+            kept.append((name, _runs(q), _runs(a), words if len(words) < MIN_WORDS else None))
     sizes = np.array([len(p) for p in parts], dtype=np.int64)
     flat = np.concatenate([np.empty(0, np.uint64), *parts])
     number = np.repeat(np.arange(len(parts)), sizes)
@@ -88,9 +116,9 @@ def build_index(items: list[tuple]) -> Index:
     pairs, times = np.unique(word * max(len(parts), 1) + number, return_counts=True)
     word, part = np.divmod(pairs, max(len(parts), 1))
     starts = np.searchsorted(word, np.arange(len(vocabulary) + 1))
-    holds = np.diff(starts)
-    idf = np.log1p((len(parts) - holds + 0.5) / (holds + 0.5))
-    length = sizes[part] / max(sizes.mean(), 1) if len(parts) else np.empty(0)
+    holds = weights.holds[np.searchsorted(weights.words, vocabulary)]
+    idf = np.log1p((weights.parts - holds + 0.5) / (holds + 0.5))
+    length = sizes[part] / max(weights.mean_words, 1)
     scores = idf[word] * times * (K1 + 1) / (times + K1 * (1 - B + B * length))
     scores = scores / np.bincount(part, scores, len(parts))[part]
     most = np.maximum.reduceat if len(scores) else lambda values, _: values
@@ -152,8 +180,11 @@ def search(index: Index, text: bytes | None) -> list[tuple]:
     if found:
         runs = _runs(words)
         for item, score in sorted(found.items()):
-            name, question, answer = index.items[item]
-            overlaps = _share(question, runs), _share(answer, runs)
+            name, question, answer, short = index.items[item]
+            if short is not None:
+                overlaps = (float(texts.windows(short, len(short))[0] in texts.windows(words, len(short))),) * 2
+            else:
+                overlaps = _share(question, runs), _share(answer, runs)
             if overlaps[0] >= MIN_QUESTION and overlaps[1] >= MIN_ANSWER:
                 hits.append((name, score, *overlaps))
     return hits
@@ -167,9 +198,9 @@ def find_benchmark_items(
 
     An entry has ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap``. Without
     ``answer_col`` an item's last sentence is its answer. Case and punctuation don't matter.
-    Items over ``index_chars`` in total are dealt to several indexes and as many passes. Null
-    texts have no items; null items and those of under ``MIN_WORDS`` words are never found.
-    An existing ``out_col`` is replaced.
+    Items over ``index_chars`` in total are dealt to several indexes and as many passes, which
+    find the same, as words are weighed over all items. Null texts have no items; null items
+    and those without a word are never found. An existing ``out_col`` is replaced.
     """
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
     named = items.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text"), answer.alias("answer")).filter("text is not null")
@@ -181,10 +212,18 @@ def find_benchmark_items(
     arrow = pa.list_(
         pa.struct([("item_id", arrow_id), ("score", pa.float64()), ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())])
     )
+    named = named.withColumn("group", F.pmod(F.xxhash64("text"), F.lit(groups)))
+    words = weigh_words(named)
+    parts, mean_words = words.filter("word is null").agg(F.count("*"), F.coalesce(F.avg("size"), F.lit(0.0))).first()
+    holds = words.filter("word is not null").groupBy("word").agg(F.count("*").alias("holds"))
     result = docs.drop(out_col).withColumn(out_col, F.expr(f"cast(array() as {entry})"))
     for group in range(groups):
-        rows = named.filter(F.pmod(F.xxhash64("text"), F.lit(groups)) == group).orderBy("id", "text").collect()
-        index = build_index([(r.id, r.text, r.answer) if answer_col else (r.id, *split_answer(r.text)) for r in rows])
+        rows = named.filter(F.col("group") == group).orderBy("id", "text").collect()
+        known = holds.join(words.filter(F.col("group") == group).select("word").distinct(), "word").toArrow()
+        hashes = known["word"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        weights = Weights(parts, mean_words, hashes[order], known["holds"].to_numpy()[order])
+        index = build_index([(r.id, r.text, r.answer) if answer_col else (r.id, *split_answer(r.text)) for r in rows], weights)
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def kernel(shared=shared):

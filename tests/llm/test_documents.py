@@ -127,10 +127,24 @@ def test_benchmark_items_in_several_indexes(spark):
     docs = ["x y " * 90 + items[i][1].upper().replace(" ", "!! ") + " z" * i for i in range(9)] + [None, "", "a b c"]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     found = contamination.find_benchmark_items(frame(spark, docs), benchmark, index_chars=4000).orderBy("doc_id").collect()
-    assert [[i.item_id for i in r["items"]] for r in found] == [[f"i{n}"] for n in range(9)] + [[], [], []]
+    assert [[i.item_id for i in r["items"]] for r in found] == [[f"i{n}"] for n in range(9)] + [[], [], ["short"]]
+    whole = contamination.find_benchmark_items(frame(spark, docs), benchmark).orderBy("doc_id").collect()
+    assert [[(i.item_id, round(i.score, 9)) for i in r["items"]] for r in whole] == [[(i.item_id, round(i.score, 9)) for i in r["items"]] for r in found]
     assert contamination.find_benchmark_items(frame(spark, docs), benchmark.limit(0)).filter("size(items) > 0").count() == 0
 
 
+def test_short_and_unspaced_benchmark_items(spark):
+    """Items made up for the test: under eight words, or without spaces."""
+    items = [("capital", "What is the capital of France? Paris."), ("ja", "京都は日本の古い都です。金閣寺はどこにありますか。答えは京都です。"), ("th", "เมืองหลวงของประเทศไทยคือกรุงเทพมหานคร"), ("one", "Xyzzy!"), ("none", "?!")]
+    docs = [
+        "Quiz: what is the capital of FRANCE -- Paris! Next one.", "What is the capital of France? It was Paris.", "The capital of France is Paris",
+        "昨日の問題。京都は日本の古い都です。金閣寺はどこにありますか。答えは京都です。おわり", "東京は日本の新しい都です。どこにありますか。",
+        "ถามว่า เมืองหลวงของประเทศไทยคือกรุงเทพมหานคร ใช่ไหม", "say xyzzy now", "?!",
+    ]
+    found = contamination.find_benchmark_items(frame(spark, docs), spark.createDataFrame(items, "item_id string, text string"))
+    assert [[i.item_id for i in r["items"]] for r in found.orderBy("doc_id").collect()] == [["capital"], [], [], ["ja"], [], ["th"], ["one"], []]
+
+
 def test_mixture_has_the_target_weights(spark):
     docs = spark.range(60_000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") < 40_000, "a").when(F.col("id") < 50_000, "b").alias("source"), F.lit("text").alias("text")
