@@ -116,6 +116,11 @@ def _count_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pydict({"lang": [lang], "fold": pa.array([fold], pa.int32()), "counts": [packed]})
 
 
+def is_drawn(text: Column, size: Column, wanted: int) -> Column:
+    """Whether a text is among the about ``wanted`` ones drawn from ``size``, by its hash."""
+    return F.pmod(F.xxhash64(text), F.lit(1 << 30)) < F.lit(float(wanted << 30)) / size
+
+
 def fit_languages(
     docs: DataFrame, lang_col: str = "lang", text_col: str = "text", per_language: int = TEXTS_PER_LANGUAGE
 ) -> Model:
@@ -129,8 +134,7 @@ def fit_languages(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    drawn = labelled.join(F.broadcast(sizes), "lang").filter(place * F.col("size") < F.lit(per_language << 30))
+    drawn = labelled.join(F.broadcast(sizes), "lang").filter(is_drawn(F.col("text"), F.col("size"), per_language))
     folds = drawn.select("lang", F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(4)).cast("int").alias("fold"), "text")
     counted = folds.repartition(COUNTING_TASKS, "text").mapInArrow(_count_languages, "lang string, fold int, counts binary")
     sums: dict[tuple[str, int], np.ndarray] = {}

@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from postpulse.llm import texts
 
+# Larger means are drawn as the sum of several counts with equal means of this size at most.
+LARGEST_MEAN = 500.0
 # Sources up to this number are joined as a broadcast table (about 1 KB each).
 BROADCAST_SOURCES = 10_000
 # Parts that a source is dealt to where there are more sources.
 SALTS = 64
 
 
-def uniform(seed: int, *keys: Column) -> Column:
+def uniform(seed: Column, *keys: Column) -> Column:
     """A number from 0 to below 1, hashed from the keys."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / F.lit(float(1 << 53))
+    return F.shiftrightunsigned(F.xxhash64(seed, *keys), 11) / F.lit(float(1 << 53))
 
 
 def poisson_steps(mean: Column) -> Column:
@@ -74,11 +76,13 @@ def mix_sources(
 
     The output is about as large as the input. ``copy`` numbers the repetitions of a
     document from 1; an existing column of that name is replaced. Null is a source like any
-    other. Rows that share an id share their count. Sources without text are left out.
+    other. Rows that share an id share their count; rows without one share it with equal texts.
+    Sources without text are left out.
     """
     rates = repetition_rates(docs, source_col, text_col, weights, power).select(
-        F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps")
+        F.col("source").alias("_source"), F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1)).cast("int").alias("_draws"), "rate"
     )
+    rates = rates.select("_source", "_draws", poisson_steps(F.col("rate") / F.col("_draws")).alias("_steps"))
     same = F.col(source_col).eqNullSafe(F.col("_source"))
     docs = docs.drop("copy")
     if docs.select(source_col).distinct().limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
@@ -87,10 +91,13 @@ def mix_sources(
         salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
         salted = docs.withColumn("_salt", F.pmod(F.xxhash64(id_col), F.lit(SALTS)).cast("int"))
         joined = salted.join(rates.withColumn("_part", salts), same & (F.col("_salt") == F.col("_part")))
-    drawn = uniform(seed, F.col(id_col))
-    count = F.size(F.filter("_steps", lambda step: step <= drawn))
+    key = [F.col(id_col), F.when(F.col(id_col).isNull(), F.col(text_col))]
+    count = F.aggregate(
+        F.sequence(F.lit(0), F.col("_draws") - 1), F.lit(0),
+        lambda total, draw: total + F.size(F.filter("_steps", lambda step: step <= uniform(F.lit(seed) - draw, *key))),
+    )
     copies = joined.withColumn("_count", count).filter("_count > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_count"))))
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("copy"))
+    place = F.xxhash64(F.lit(seed + 1), *key, F.col("copy"))
     return copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").select(*docs.columns, "copy")
 
 

@@ -167,3 +167,19 @@ def test_many_sources_are_joined_in_parts(spark, monkeypatch):
     before = rows()
     monkeypatch.setattr(mixing, "BROADCAST_SOURCES", 3)
     assert rows() == before
+
+
+def test_mean_of_a_million_repetitions_and_missing_ids(spark):
+    """Made up for the test: one tiny source next to a large one, and rows without an id."""
+    docs = spark.createDataFrame([(1, "a", "x"), (2, "b", "y" * 1_000_000)], "doc_id long, source string, text string")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 0.0)], "source string, weight double")
+    assert abs(mixing.mix_sources(docs, weights).count() - 1_000_001) < 6_000
+    unnamed = spark.range(4000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("a").alias("source"), F.col("id").cast("string").alias("text"))
+    kept = mixing.mix_sources(unnamed)
+    assert abs(kept.count() - 4000) < 400 and 2200 < kept.select("text").distinct().count() < 2850
+
+
+def test_texts_are_drawn_from_any_number(spark):
+    texts = spark.range(20_000).select(F.col("id").cast("string").alias("text"))
+    share = lambda size, wanted: texts.filter(language.is_drawn(F.col("text"), F.lit(size), wanted)).count()
+    assert share(20_000_000_000, 10_000_000_000) == pytest.approx(10_000, rel=0.05) and share(20_000_000_000, 1000) == 0 and share(5, 1000) == 20_000
