@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -82,25 +83,28 @@ def best_stretches(scores: list[float]) -> list[tuple[int, int]]:
 
     These are the stretch with the highest sum, then those of what lies before and after it.
     """
+    # Open stretches: first and end index, sums before and after, and the last one before that starts lower.
     done, open_, total = [], [], 0.0
     for i, score in enumerate(scores):
         before, total = total, total + score
         if score <= 0:
             continue
-        first, low = i, before
+        first, low, at = i, before, len(open_) - 1
         while True:
-            at = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][2] < low), None)
-            if at is None:
+            while at >= 0 and open_[at][2] >= low:
+                at = open_[at][4]
+            if at < 0:
                 # Nothing that follows can be joined to the stretches so far.
                 done += open_
                 open_ = []
                 break
             if open_[at][3] >= total:
                 break
-            first, low = open_[at][0], open_[at][2]
+            first, low, lower = open_[at][0], open_[at][2], open_[at][4]
             del open_[at:]
-        open_.append((first, i + 1, low, total))
-    return [(first, end) for first, end, _, _ in done + open_]
+            at = lower
+        open_.append((first, i + 1, low, total, at))
+    return [(first, end) for first, end, *_ in done + open_]
 
 
 def random_stretches(run: str, encoding, chars_per_token: float) -> list[tuple[int, int, float]]:
@@ -150,6 +154,28 @@ def scan(text: str, encoding, chars_per_token: float) -> list[tuple]:
     return sorted(found, key=lambda s: (s[1], kinds.index(s[0])))
 
 
+def hide(text: str, found: list[tuple], mark: str) -> str:
+    """``text`` with ``mark`` for each of the spans found; overlapping ones get one mark."""
+    parts, at = [], 0
+    for _, start, end, _ in found:
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def _scanner(spark: SparkSession, vocabulary: str | None, chars_per_token: float) -> Callable[[], Callable[[str], list[tuple]]]:
+    """A function that, called in a task, gives the function that scans a text."""
+    with open(vocabulary or default_vocabulary(), "rb") as f:
+        ranks = spark.sparkContext.broadcast(f.read())
+
+    def scanner():
+        encoding = _encoding(ranks.value)
+        return lambda text: scan(text, encoding, chars_per_token)
+
+    return scanner
+
+
 def find_secrets(
     docs: DataFrame,
     text_col: str = "text",
@@ -162,36 +188,33 @@ def find_secrets(
     ``vocabulary`` is the path of a tiktoken rank file that the driver can open; its fixed
     content (about 1 MB) is broadcast. An existing ``out_col`` is replaced.
     """
-    with open(vocabulary or default_vocabulary(), "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    scanner = _scanner(docs.sparkSession, vocabulary, chars_per_token)
 
     def kernel():
-        encoding = _encoding(ranks.value)
-        return lambda text: (scan(text.decode(), encoding, chars_per_token) if text else [],)
+        secrets_of = scanner()
+        return lambda text: (secrets_of(text.decode()) if text else [],)
 
     run = texts.per_text(kernel, f"{out_col} {SECRETS}", pa.struct([(out_col, pa.list_(_SPAN))]))
     return texts.append(docs, run(F.col(text_col)), [out_col])
 
 
-def redact(docs: DataFrame, text_col: str = "text", mark: str = "[secret]", **options) -> DataFrame:
-    """``docs`` with each secret in its texts replaced by ``mark``; other columns stay."""
-    found = "_secrets"
-    marked = find_secrets(docs, text_col, out_col=found, **options)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    rest = lambda at: F.substring(F.col(text_col), at + 1, F.length(text_col))
-    clean = F.aggregate(
-        found,
-        start,
-        # A span that begins inside the one before adds nothing but its own tail.
-        lambda done, s: F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(s["start"] < done["at"], done["text"])
-            .otherwise(F.concat(done["text"], F.substring(F.col(text_col), done["at"] + 1, s["start"] - done["at"]), F.lit(mark)))
-            .alias("text"),
-        ),
-        lambda done: F.concat(done["text"], rest(done["at"])),
-    )
-    return marked.withColumn(text_col, F.when(F.size(found) > 0, clean).otherwise(F.col(text_col))).drop(found)
+def redact(
+    docs: DataFrame, text_col: str = "text", mark: str = "[secret]", vocabulary: str | None = None, chars_per_token: float = CHARS_PER_TOKEN
+) -> DataFrame:
+    """``docs`` with each secret in its texts replaced by ``mark``; other columns and null texts stay."""
+    scanner = _scanner(docs.sparkSession, vocabulary, chars_per_token)
+
+    def kernel():
+        secrets_of = scanner()
+
+        def clean(text: bytes | None) -> tuple[str | None]:
+            whole = None if text is None else text.decode()
+            return (whole and hide(whole, secrets_of(whole), mark),)
+
+        return clean
+
+    run = texts.per_text(kernel, "clean string", pa.struct([("clean", pa.string())]))
+    return docs.withColumn(text_col, run(F.col(text_col))["clean"])
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import string
+import time
 
 import pytest
 from conftest import data_dir
@@ -168,3 +169,34 @@ def test_bank_accounts_need_a_checksum_and_tax_numbers_a_context(spark):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert secrets.find_secrets(none).count() == personal_data.find_personal_data(none).count() == 0
+
+
+def test_long_runs_take_time_in_proportion():
+    """Random characters made up for the test, in one run without white space."""
+    encoding = secrets._encoding(open(secrets.default_vocabulary(), "rb").read())
+    made = random.Random(4).choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJ0123456789+/_-", k=1 << 20)
+    taken = []
+    for size in (1 << 18, 1 << 20):
+        start = time.process_time()
+        secrets.scan("".join(made[:size]), encoding, secrets.CHARS_PER_TOKEN)
+        taken.append(time.process_time() - start)
+    assert taken[1] < 8 * taken[0]
+
+
+def test_best_stretches_equal_repeated_search():
+    """The stretch with the highest sum, then those before and after it, found by trying all."""
+
+    def plain(scores, start=0):
+        stretches = [(sum(scores[a:b]), a - b, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+        total, _, a, b = max(stretches, default=(0, 0, 0, 0), key=lambda s: (s[0], s[1], -s[2]))
+        return plain(scores[:a], start) + [(start + a, start + b)] + plain(scores[b:], start + b) if total > 0 else []
+
+    rng = random.Random(2)
+    for _ in range(400):
+        scores = [rng.choice([-1, 1]) * (rng.random() + 0.01) for _ in range(rng.randint(0, 14))]
+        assert sorted(secrets.best_stretches(scores)) == plain(scores)
+
+
+def test_hidden_spans():
+    assert secrets.hide("abcdefgh", [("a", 1, 3, None), ("b", 2, 5, None), ("c", 6, 7, None)], "*") == "a*f*h"
+    assert secrets.hide("", [], "*") == ""
