@@ -35,6 +35,14 @@ SENTENCES = {
     "disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission": "bsd-names",
+    "apache license version 2 0 january 2004 http www apache org licenses": "apache-2-text",
+    "apache license version 2 0 january 2004": "apache-2-text",
+    "gnu general public license version 2 june 1991": "gpl-2-text",
+    "gnu general public license version 3 29 june 2007": "gpl-3-text",
+    "gnu lesser general public license version 2 1 february 1999": "lgpl-2.1-text",
+    "gnu lesser general public license version 3 29 june 2007": "lgpl-3-text",
+    "gnu affero general public license version 3 19 november 2007": "agpl-3-text",
+    "mozilla public license version 2 0": "mpl-2-text",
     "licensed under the apache license version 2 0": "apache-2-notice",
     "licensed under the apache license version 2 0 the license": "apache-2-notice",
     "you may not use this file except in compliance with the license": "apache-compliance",
@@ -60,6 +68,12 @@ SENTENCES = {
     "her rights to the work worldwide under copyright law including all related and neighboring rights to the extent "
     "allowed by law": "cc0-deed",
 }
+#: Known sentences in which a name stands. A full stop in the name, as in "Inc.", cuts its first part off.
+_ENDORSING = "be used to endorse or promote products derived from this software without specific prior written permission"
+NAMED_SENTENCES = {
+    re.compile(rf"(?:neither the names? of .+ )?nor the names of (?:its|their|the|any) contributors may {_ENDORSING}"): "bsd-names",
+    re.compile(rf"the names? of .+ may not {_ENDORSING}"): "bsd-names",
+}
 #: Licences by the sentences that make them up, in the order in which they are tried.
 RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
@@ -68,6 +82,12 @@ RULES = [
     ("MIT", ["mit-notice"]),
     ("Apache-2.0", ["apache-2-notice", "apache-compliance", "apache-copy"]),
     ("Apache-2.0", ["apache-2-notice"]),
+    ("Apache-2.0", ["apache-2-text"]),
+    ("GPL-2.0-only", ["gpl-2-text"]),
+    ("GPL-3.0-only", ["gpl-3-text"]),
+    ("LGPL-2.1-only", ["lgpl-2.1-text"]),
+    ("AGPL-3.0-only", ["agpl-3-text"]),
+    ("MPL-2.0", ["mpl-2-text"]),
     ("GPL-3.0-only", ["gpl-3-notice"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
@@ -136,6 +156,8 @@ STATED = re.compile(
 _BACK = r"(?: (?:the|an?|terms|of))* (?!(?:the|an?|terms|of|this|these|your|such|same|license)\b)"
 NAMED = re.compile(_BACK + r"(?:(?!(?:the|an?|this|with|without|is)\b)\w+ ){1,8}?license\b")
 NAMED_ALONE = re.compile(_BACK + r"\w")
+# What denies the statement that follows it.
+DENIED = re.compile(r"\b(?:not|never|cannot|no longer|(?:is|are|was|were|can|may)n t)(?! only\b)(?: \w+){0,2} $")
 JOINING = {"a", "an", "and", "both", "either", "of", "or", "terms", "the", "this"}
 # Every known sentence has one of these; a text without them is not cut into sentences.
 HINT = re.compile(
@@ -150,11 +172,20 @@ def normal_form(sentence: str) -> str:
     return re.sub(r"\blicence", "license", words)
 
 
+def known_sentence(form: str) -> str | None:
+    """The identifier of a known sentence, given its normal form."""
+    if form in SENTENCES or "endorse" not in form:
+        return SENTENCES.get(form)
+    return next((name for pattern, name in NAMED_SENTENCES.items() if pattern.fullmatch(form)), None)
+
+
 def stated_licences(sentence: str) -> list[str]:
     """The licences that a sentence states by name; its normal form if it states an unknown one."""
     form = normal_form(re.sub(r"(?<=\d)\+", " or later", sentence))
     found, unknown = [], False
     for stated in STATED.finditer(form):
+        if DENIED.search(form[: stated.start()]):
+            continue
         rest = form[stated.end() :]
         words = re.sub(r"\b(?:license|version|v)\b|\bv(?=\d)|(?<=pl)v(?=\d)", " ", rest).split()
         at, before = 0, len(found)
@@ -180,10 +211,10 @@ def sentence_ids(text: str) -> list[str]:
     found = []
     if HINT.search(text):
         for sentence in SENTENCE_END.split(text):
-            if (form := normal_form(sentence)) in SENTENCES:
-                found.append(SENTENCES[form])
+            if name := known_sentence(normal_form(sentence)):
+                found.append(name)
             elif HINT.search(sentence):
-                lines = [(line, SENTENCES.get(normal_form(line))) for line in sentence.split("\n")]
+                lines = [(line, known_sentence(normal_form(line))) for line in sentence.split("\n")]
                 if any(known for _, known in lines):
                     for line, known in lines:
                         found += [known] if known else stated_licences(line)

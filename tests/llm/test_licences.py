@@ -125,3 +125,32 @@ def test_unknown_and_several_licences():
     tail = """Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
     an "AS IS" BASIS. See the GNU General Public License for more details. The terms of this license apply."""
     assert scan(tail) == ([], []) and scan("The book was published under a new title, without a licence.") == ([], [])
+
+
+BSD_TAIL = " may be used to endorse or promote products derived from this software without specific prior written permission."
+
+
+@pytest.mark.parametrize("names", [
+    "Neither the name of Example Inc. nor the names of its contributors", "Neither the name of the University nor the names of its contributors",
+    "Neither the name of Example nor the names of its\n   contributors",
+])
+def test_bsd_with_the_name_of_its_holder(names):
+    assert licences.match_rules(licences.sentence_ids(f"{BSD_2}\n3. {names}{BSD_TAIL}\n"))[0] == ["BSD-3-Clause"]
+
+
+@pytest.mark.parametrize(("title", "licence"), [
+    ("Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/", "Apache-2.0"),
+    ("GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007", "GPL-3.0-only"),
+    ("GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007", "AGPL-3.0-only"),
+    ("Mozilla Public License Version 2.0\n==================================", "MPL-2.0"),
+])
+def test_headings_of_whole_licences(title, licence):
+    assert licences.match_rules(licences.sentence_ids(f"\n   {title}\n\n   Terms follow here.\n"))[0] == [licence]
+
+
+@pytest.mark.parametrize(("text", "found"), [
+    ("Not licensed under the MIT license.", []), ("It isn't released under the MIT license.", []), ("This is no longer distributed under the GPL 3.0.", []),
+    ("Not only licensed under the MIT license.", ["MIT"]), ("Do not copy it. Licensed under the MIT license.", ["MIT"]),
+])
+def test_denied_licences(text, found):
+    assert licences.match_rules(licences.sentence_ids(text)) == (found, [])
