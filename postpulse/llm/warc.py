@@ -72,8 +72,10 @@ def write_archive(
     """Write a record for each page below ``path``, which must not exist.
 
     Of the pages with equal payloads of at least ``revisit_bytes``, the one with the
-    smallest id is a response and the others are revisits that refer to it. Null pages have
-    an empty payload. Line ends in URLs are percent-encoded; a null URL has no header line.
+    smallest id is a response and the others are revisits that refer to it, rows that repeat
+    the id among them. Null pages have an empty payload. Pages without an id refer to the
+    response, or are responses if all pages of their payload lack one. Line ends in URLs are
+    percent-encoded; a null URL has no header line. Records are dated with the time of writing.
     """
     payload = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
     described = pages.select(
@@ -83,16 +85,21 @@ def write_archive(
     packed.groupBy("sha256").agg(F.any_value("packed").alias("packed")).write.parquet(posixpath.join(path, "payloads"))
 
     records = described.select("id", "url", "sha256", F.length("payload").alias("size"), base32_sha1(F.col("payload")).alias("sha1"))
-    firsts = records.groupBy("sha256").agg(F.min("id").alias("first"))
-    revisit = (F.col("size") >= revisit_bytes) & (F.col("id") != F.col("first"))
+    # Equal rows are numbered, so that one of them is the first.
+    repeated = records.groupBy(*records.columns).agg(F.count("*").cast("int").alias("_times"))
+    records = repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "url", "_copy")
+    firsts = records.groupBy("sha256").agg(F.min(order).alias("first"))
+    revisit = (F.col("size") >= revisit_bytes) & ~order.eqNullSafe(F.col("first"))
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     header = _header(
         {
             "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
             "WARC-Record-ID": _record_name(F.col("id")),
+            "WARC-Date": F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
             "WARC-Target-URI": url,
             "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "sha1"),
-            "WARC-Refers-To": F.when(revisit, _record_name(F.col("first"))),
+            "WARC-Refers-To": F.when(revisit, _record_name(F.col("first.id"))),
             "WARC-Profile": F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
             "Content-Type": F.lit("text/html; charset=utf-8"),
             "Content-Length": F.when(revisit, 0).otherwise(F.col("size")).cast("string"),

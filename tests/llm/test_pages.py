@@ -3,8 +3,11 @@
 import base64
 import hashlib
 import os
+import re
+from collections import Counter
 
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from postpulse.llm import url_filter, warc
 
@@ -41,6 +44,23 @@ def test_page_records(spark):
     assert {r[0]: tuple(r[1:]) for r in warc.page_records(spark, folder).collect()} == want
 
 
+def test_repeated_and_unnamed_pages(spark, tmp_path):
+    rows = [(5, "b", "x"), (5, "b", "x"), (5, "a", "x"), (None, "a", "x"), (7, "c", "x"), (None, None, "y"), (None, None, "y"), (8, None, None)]
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "archive"))
+    got = warc.read_archive(spark, str(tmp_path / "archive")).select(
+        "id", F.decode("payload", "UTF-8"), warc.header_value("WARC-Type"), warc.header_value("WARC-Refers-To"), warc.header_value("WARC-Date")
+    ).collect()
+    kinds = Counter((r[1], r[2], r[3]) for r in got)
+    assert kinds == {
+        ("x", "response", None): 1, ("x", "revisit", "<urn:record:5>"): 4, ("y", "response", None): 1, ("y", "revisit", "<urn:record:>"): 1,
+        ("", "response", None): 1,
+    }
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", r[4]) for r in got)
+    empty = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_archive(empty, str(tmp_path / "empty"))
+    assert warc.read_archive(spark, str(tmp_path / "empty")).count() == 0
+
+
 def judge(url):
     host = path = ""
     if url and "://" in url:
