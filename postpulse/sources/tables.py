@@ -66,8 +66,3 @@ def lemma_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "topics")
-
-
-def describe_schema(df: DataFrame) -> list[tuple[str, str]]:
-    """Column names and SQL type names of ``df``; needs no job."""
-    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
