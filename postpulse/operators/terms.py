@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from postpulse.functions.lexicon import LOWERED, collect_terms, is_single_word, with_lowered, word_pattern, word_runs
 from postpulse.operators.features import NUM_FEATURES, hash_terms
 
+# Tokens that a task counts when it looks for the most frequent ones.
+TRACKED_TOKENS = 100_000
+
 
 def term_hits(posts: DataFrame, terms: DataFrame, text_col: str = "text") -> DataFrame:
     """For every lexicon row, the posts holding its term as a substring and as a whole word.
@@ -63,9 +66,15 @@ def top_tokens_per_group(counts: DataFrame, group_col: str, k: int = 20) -> Data
     )
 
 
-def top_tokens(counts: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` tokens with the highest ``n_posts`` (a bounded top-k, ties by token)."""
-    return counts.orderBy(F.col("n_posts").desc(), F.col("token").asc()).limit(k).select("token", "n_posts")
+def approx_top_tokens(df: DataFrame, tokens_col: str, k: int = 100, tracked: int = TRACKED_TOKENS) -> DataFrame:
+    """About the ``k`` tokens held by the most rows, with ``n_posts``, from sketches of ``tracked`` tokens.
+
+    A count is off by at most a few parts of ``tracked`` of all (row, token) pairs, and exact
+    while the vocabulary is smaller than that.
+    """
+    held = df.select(F.explode(F.array_distinct(tokens_col)).alias("token"))
+    top = held.agg(F.expr(f"approx_top_k(token, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).toDF("token", "n_posts")
 
 
 def vocabulary_estimate(df: DataFrame, tokens_col: str, rsd: float = 0.01) -> DataFrame:

@@ -79,14 +79,12 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """The ``k`` words found in the most posts, with their post counts.
+    """About the ``k`` words found in the most posts, with estimates of their post counts.
 
-    Counts are exact: per-post distinct words are counted with map-side partial
-    aggregation (memory per task is bounded by the words of its partition and spills
-    beyond it), and the top ``k`` are taken per partition before one merge.
+    One pass with a sketch of bounded size per task, whatever the vocabulary.
     """
     tokenized = _tokenized(spark, tables_dir).select(non_empty_tokens("words").alias("tokens"))
-    return terms.top_tokens(terms.post_token_counts(tokenized, "tokens"), k)
+    return terms.approx_top_tokens(tokenized, "tokens", k)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RUNS = "_runs"
+_RECORD = "path string, finished_at timestamp"
 
 
 def new_run(base: str) -> str:
@@ -33,21 +34,33 @@ def record_run(spark: SparkSession, base: str, path: str) -> None:
     record.write.mode("append").parquet(posixpath.join(base.rstrip("/"), RUNS))
 
 
-def latest(spark: SparkSession, base: str) -> str | None:
-    """The newest recorded run below ``base``, or none when nothing was recorded there.
+def _records(spark: SparkSession, base: str) -> DataFrame | None:
+    """The recorded runs below ``base``, newest first, or none when nothing was recorded there.
 
     Any other failure to read the record, such as a storage error, is raised.
     """
     try:
-        runs = spark.read.parquet(posixpath.join(base.rstrip("/"), RUNS))
+        runs = spark.read.schema(_RECORD).parquet(posixpath.join(base.rstrip("/"), RUNS))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    newest = runs.orderBy(F.col("finished_at").desc(), F.col("path").desc()).first()
+    return runs.orderBy(F.col("finished_at").desc(), F.col("path").desc())
+
+
+def latest(spark: SparkSession, base: str) -> str | None:
+    """The newest recorded run below ``base``, if any."""
+    records = _records(spark, base)
+    newest = records.first() if records is not None else None
     return newest.path if newest else None
 
 
+def recorded(spark: SparkSession, base: str) -> list[str]:
+    """Every recorded run below ``base``, newest first."""
+    records = _records(spark, base)
+    return [row.path for row in records.collect()] if records is not None else []
+
+
 def current(spark: SparkSession, base: str) -> str:
     """Where readers of ``base`` find its result: the newest recorded run, else ``base`` itself."""
     return latest(spark, base) or base
