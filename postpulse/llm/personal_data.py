@@ -112,34 +112,46 @@ CONTEXT_SCORE = 0.2
 MIN_SCORE = 0.5
 
 
-def _located(found: Column, gaps: Column) -> Column:
-    """Start and value of each match, from the matches and the texts between them."""
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,value:string>>)").alias("spans"))
+# Running totals are taken in blocks of this many matches, and contexts are cut from pieces of
+# this many characters, so that the time for a text grows with its length.
+BLOCK = 256
 
-    def add(done: Column, pair: Column) -> Column:
-        at = done["at"] + F.length(pair["gap"])
-        span = F.struct(at.alias("start"), pair["value"].alias("value"))
-        return F.struct((at + F.length(pair["value"])).alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    return F.aggregate(pairs, start, add, lambda done: done["spans"])
+def _totals(sizes: Column) -> Column:
+    """The sums of the first 0, 1, 2, ... of a few numbers."""
+    return F.aggregate(sizes, F.array(F.lit(0)), lambda done, size: F.concat(done, F.array(F.element_at(done, -1) + size)))
 
 
-def _spans(text: Column, kind: Kind, order: int, found: Column) -> Column:
+def _ends(sizes: Column) -> Column:
+    """The running total at each of any number of sizes; pass a stored column, which is read often."""
+    blocks = F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / BLOCK).cast("int")),
+        lambda i: _totals(F.slice(sizes, i * BLOCK + 1, F.lit(BLOCK))),
+    )
+    before = F.slice(_totals(F.transform(blocks, lambda b: F.element_at(b, -1))), F.lit(1), F.size(blocks))
+    moved = F.zip_with(blocks, before, lambda b, start: F.transform(F.slice(b, F.lit(2), F.lit(BLOCK)), lambda end: start + end))
+    return F.when(F.size(sizes) > 0, F.flatten(moved)).otherwise(F.expr("cast(array() as array<int>)"))
+
+
+def _cut(pieces: Column, start: Column, length: Column) -> Column:
+    """Up to ``BLOCK`` characters of a text that is cut in pieces."""
+    at = F.floor(start / BLOCK).cast("int")
+    both = F.concat(*[F.coalesce(F.get(pieces, at + i), F.lit("")) for i in (0, 1)])
+    return F.substring(both, start % BLOCK + 1, length)
+
+
+def _spans(pieces: Column, kind: Kind, order: int, found: Column, ends: Column) -> Column:
     def scored(s: Column) -> Column:
-        end = s["start"] + F.length(s["value"])
         first = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        around = F.concat(
-            F.substring(text, first + 1, s["start"] - first), F.lit(" "), F.substring(text, end + 1, F.lit(CONTEXT_CHARS))
-        )
+        around = F.concat(_cut(pieces, first, s["start"] - first), F.lit(" "), _cut(pieces, s["end"], F.lit(CONTEXT_CHARS)))
         near = F.lower(around).rlike(rf"\b(?:{kind.context})")
         score = F.lit(kind.score) + F.when(near, CONTEXT_SCORE).otherwise(0.0)
         return F.struct(
-            s["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"), end.alias("end"), score.alias("score")
+            s["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"), s["end"].alias("end"), score.alias("score")
         )
 
-    valid = F.filter(_located(found, F.split(text, kind.pattern, -1)), lambda s: kind.valid(s["value"]))
-    everything = F.transform(valid, scored)
+    located = F.zip_with(found, ends, lambda v, end: F.struct((end - F.length(v)).alias("start"), end.alias("end"), v.alias("value")))
+    everything = F.transform(F.filter(located, lambda s: kind.valid(s["value"])), scored)
     kept = everything if order < len(BASE) else F.filter(everything, lambda s: s["score"] >= MIN_SCORE)
     none = F.expr("cast(array() as array<struct<start:int,order:int,kind:string,end:int,score:double>>)")
     return F.when(F.size(found) > 0, kept).otherwise(none)
@@ -152,17 +164,29 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "
     is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    names = {kind: f"_{kind.name}_found" for kind in KINDS}
-    found = docs.drop(out_col).withColumns(
+    no_strings = F.expr("cast(array() as array<string>)")
+    found, sizes, ends = ({kind: f"_{kind.name}_{part}" for kind in KINDS} for part in ("found", "sizes", "ends"))
+
+    def match_sizes(kind: Kind) -> Column:
+        """The characters from the end of the match before to the end of each match."""
+        values = F.col(found[kind])
+        gaps = F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(values))
+        return F.when(F.size(values) > 0, F.zip_with(values, gaps, lambda v, gap: F.length(v) + F.length(gap))).otherwise(
+            F.expr("cast(array() as array<int>)")
+        )
+
+    matched = docs.drop(out_col).withColumns(
         {
-            name: F.when(text.contains(kind.hint), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))).otherwise(
-                F.expr("cast(array() as array<string>)")
-            )
-            for kind, name in names.items()
+            found[kind]: F.when(text.contains(kind.hint), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))).otherwise(no_strings)
+            for kind in KINDS
         }
     )
-    everything = F.concat(*[_spans(text, kind, i, F.col(names[kind])) for i, kind in enumerate(KINDS)])
-    return found.withColumn(out_col, F.array_sort(everything)).drop(*names.values())
+    any_found = F.greatest(*[F.size(name) for name in found.values()]) > 0
+    pieces = F.when(any_found, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0))).otherwise(no_strings)
+    measured = matched.withColumns({"_pieces": pieces, **{sizes[kind]: match_sizes(kind) for kind in KINDS}})
+    located = measured.withColumns({ends[kind]: _ends(F.col(sizes[kind])) for kind in KINDS})
+    everything = F.concat(*[_spans(F.col("_pieces"), kind, i, F.col(found[kind]), F.col(ends[kind])) for i, kind in enumerate(KINDS)])
+    return located.withColumn(out_col, F.array_sort(everything)).drop("_pieces", *found.values(), *sizes.values(), *ends.values())
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -200,3 +200,17 @@ def test_best_stretches_equal_repeated_search():
 def test_hidden_spans():
     assert secrets.hide("abcdefgh", [("a", 1, 3, None), ("b", 2, 5, None), ("c", 6, 7, None)], "*") == "a*f*h"
     assert secrets.hide("", [], "*") == ""
+
+
+def test_long_log_of_personal_data(spark):
+    lines = [f"é😀 {i} call client 10.0.{i % 256}.{i // 256 % 256} mail user{i}@example.com\n" for i in range(10_000)]
+    found = {}
+    for text in ("".join(lines[:1_000]), "".join(lines)):
+        df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        start = time.monotonic()
+        row = personal_data.find_personal_data(df).first()
+        found[len(text)] = time.monotonic() - start
+        check([row], PERSONAL, "personal_data")
+        assert all(s.score > personal_data.BASE[s.order].score for s in row.personal_data)
+    short, long = found.values()
+    assert long < 10 * short
