@@ -21,12 +21,14 @@ def duplicate_ids(posts: DataFrame, key: str = "id", target_col: str = "target")
     """Ids with more than one row: rows, distinct rows and distinct target codes per id.
 
     Two aggregations, both with map-side partial aggregation: identical rows collapse
-    into one counted row first (all columns are the key, nulls equal), then rows roll
-    up per id. Even an id holding a large share of the table only sends its partial
-    counts through the shuffle, never its rows.
+    into one counted row first, told apart by 128 bits of hash, then rows roll up per id.
+    Texts are not shuffled, and an id holding a large share of the table only sends its
+    partial counts.
     """
-    cols = posts.columns
-    distinct_rows = posts.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # Hashes pass over nulls, so the places of nulls are hashed as well.
+    values = [*posts.columns, *[F.col(name).isNull() for name in posts.columns]]
+    hashes = [F.xxhash64(F.lit(seed), *values).alias(f"_hash_{seed}") for seed in (1, 2)]
+    distinct_rows = posts.groupBy(key, target_col, *hashes).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = distinct_rows.groupBy(key).agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
@@ -55,9 +57,12 @@ def late_rows(
     2. instants are cut into fixed arrival-time buckets; the running maximum over
        earlier buckets comes from a table with one row per bucket, and the running
        maximum inside a bucket from a window partitioned by bucket;
-    3. each row picks up the mark of its instant through an equi-join, where adaptive
-       execution splits an instant holding a large share of the rows.
+    3. the newest event by the end of each hour of arrival, a broadcast table of 24 rows a
+       day, rules out nearly all rows that are in time;
+    4. each remaining row picks up the mark of its instant through an equi-join, where
+       adaptive execution splits an instant holding a large share of the rows.
     """
+    hour = F.floor(F.col("_arrival") / F.lit(3_600_000_000)).alias("_hour")
     rows = posts.filter(F.col(event_col).isNotNull()).withColumn("_arrival", F.unix_micros(F.col(arrival_col)))
     instants = (
         rows.groupBy("_arrival").agg(F.max(event_col).alias("_instant_max"))
@@ -82,8 +87,17 @@ def late_rows(
         )
         .filter(F.col("mark").isNotNull())
     )
+    until = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, 0)
+    hours = (
+        rows.groupBy(hour).agg(F.max(event_col).alias("_hour_max"))
+        .select("_hour", (F.max("_hour_max").over(until) - F.expr(f"INTERVAL {delay}")).alias("_highest_mark"))
+    )
+    perhaps_late = (
+        rows.withColumn("_hour", hour).join(F.broadcast(hours), "_hour")
+        .filter(F.col(event_col) < F.col("_highest_mark")).drop("_hour", "_highest_mark")
+    )
     return (
-        rows.join(marks, "_arrival")
+        perhaps_late.join(marks, "_arrival")
         .filter(F.col(event_col) < F.col("mark"))
         .drop("_arrival")
     )
