@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 import datetime
 import posixpath
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ _TREND_FIELDS = "day date, sentiment string, content_type string"
 STORED_COUNTS = f"{_TREND_FIELDS}, count bigint"
 #: ``was`` holds the place in the trends of the version that a row replaces, null for a new post.
 STORED_POSTS = f"id bigint, ingested_at timestamp, {_TREND_FIELDS}, was struct<{_TREND_FIELDS}>"
+#: Size of the bitmap of a batch's ids, in words of 64 bits.
+BITMAP_WORDS = 1 << 19
 
 
 def newest_versions(posts: DataFrame) -> DataFrame:
@@ -51,6 +54,19 @@ def read_trends(spark: SparkSession, store: str) -> DataFrame:
     return _read(spark, runs.recorded(spark, store)[:1], "counts", STORED_COUNTS)
 
 
+def _perhaps_in(stored_posts: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of all ids in ``batch``, and of few others.
+
+    The ids of the batch are marked in a bitmap of fixed size, by hash. It goes to the stored
+    rows, so that these need not be shuffled to find the few that a batch replaces.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(64 * BITMAP_WORDS))
+    place, bit = F.floor(slot / 64).alias("place"), (slot % 64).cast("int").alias("bit")
+    marks = batch.select(place, bit).groupBy("place").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks"))
+    found = stored_posts.withColumns({"place": place, "bit": bit}).join(F.broadcast(marks), "place")
+    return found.filter(F.getbit("marks", "bit") == 1).drop("place", "bit", "marks")
+
+
 def refresh_trends(batch: DataFrame, store: str, lexicons: dict[str, Lexicon], lemmas: dict[str, str]) -> None:
     """Take the posts of ``batch`` into ``store``.
 
@@ -60,7 +76,7 @@ def refresh_trends(batch: DataFrame, store: str, lexicons: dict[str, Lexicon], l
     spark = batch.sparkSession
     earlier = runs.recorded(spark, store)
     labelled = with_post_day(enrich(newest_versions(batch), lexicons, lemmas)).select("id", "ingested_at", *TREND)
-    known = _read(spark, earlier, "posts", STORED_POSTS).join(batch.select("id"), "id", "left_semi")
+    known = _perhaps_in(_read(spark, earlier, "posts", STORED_POSTS), batch) if earlier else _read(spark, [], "posts", STORED_POSTS)
     known = known.groupBy("id").agg(F.max(F.struct("ingested_at", F.struct(*TREND).alias("place"))).alias("known"))
     changed = (
         labelled.join(known, "id", "left")
@@ -87,20 +103,30 @@ def landed_on(posts: DataFrame, day: datetime.date) -> DataFrame:
     return posts.filter((at >= F.timestamp_seconds(F.lit(start))) & (at < F.timestamp_seconds(F.lit(start + 86_400))))
 
 
-def run_refresh_trends(spark: SparkSession, tables_dir: str, days: list[datetime.date], store: str) -> None:
-    """Take in the posts that landed on each of ``days``, one refresh a day."""
+def run_refresh_trends(spark: SparkSession, tables_dir: str, batches: Iterable[DataFrame], store: str) -> None:
+    """Take in ``batches`` one after the other, by the keyword lists and lemmas of ``tables_dir``."""
     lists, lemmas = lexicons(spark, tables_dir), collect_lemmas(tables.lemma_forms(spark, tables_dir))
-    posts = tables.read_table(spark, tables_dir, "raw_posts")
-    for day in days:
-        refresh_trends(landed_on(posts, day), store, lists, lemmas)
+    for batch in batches:
+        refresh_trends(batch, store, lists, lemmas)
+
+
+def deliveries(posts: DataFrame, path: str) -> list[DataFrame]:
+    """The posts of each UTC day of landing, oldest first, from one pass over ``posts``.
+
+    They are written to a folder a day below ``path``, so that no batch is searched for in the whole table.
+    """
+    landed = posts.withColumn("landed", F.floor(F.unix_seconds("ingested_at") / 86_400))
+    landed.write.partitionBy("landed").parquet(path)
+    written = posts.sparkSession.read.parquet(path)
+    days = [row.landed for row in written.select("landed").distinct().orderBy("landed").collect()]
+    return [posts.sparkSession.read.schema(posts.schema).parquet(posixpath.join(path, f"landed={day}")) for day in days]
 
 
 def refresh_trend_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trend counts after one refresh for each day on which posts landed, oldest first."""
-    number = F.floor(F.unix_seconds("ingested_at") / 86_400).alias("number")
-    landed = tables.read_table(spark, tables_dir, "raw_posts").select(number).distinct().orderBy("number").collect()
+    posts = tables.read_table(spark, tables_dir, "raw_posts").select("id", "ingested_at", "date", "text")
     store = new_job_dir(spark, "trend_tables", tables_dir)
-    run_refresh_trends(spark, tables_dir, [datetime.date(1970, 1, 1) + datetime.timedelta(r.number) for r in landed], store)
+    run_refresh_trends(spark, tables_dir, deliveries(posts, new_job_dir(spark, "deliveries", tables_dir)), store)
     return read_trends(spark, store)
 
 
@@ -111,7 +137,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--store", required=True)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("postpulse-trend-tables").getOrCreate()
-    run_refresh_trends(spark, args.tables, [args.landed], args.store)
+    batch = landed_on(tables.read_table(spark, args.tables, "raw_posts"), args.landed)
+    run_refresh_trends(spark, args.tables, [batch], args.store)
 
 
 if __name__ == "__main__":

@@ -83,3 +83,18 @@ def test_days_are_utc_and_reach_the_scan(spark):
     assert {r.ingested_at.date() for r in posts.select("ingested_at").collect()} <= {datetime.date(2024, 4, 12)}
     plan = posts._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(ingested_at" in plan
+
+
+def test_stored_posts_are_not_shuffled(spark):
+    """Only stored rows that a batch may replace go on; those of its own ids all do."""
+    stored = spark.range(200_000).selectExpr("id", "timestamp_seconds(id) AS ingested_at")
+    found = trend_tables._perhaps_in(stored, stored.filter("id % 1000 = 7").union(stored.limit(5)))
+    assert "hashpartitioning(id" not in found._jdf.queryExecution().executedPlan().toString()
+    ids = {row.id for row in found.collect()}
+    assert ids >= {*range(7, 200_000, 1000)} and len(ids) < 400
+
+
+def test_deliveries_hold_each_post_once(spark, tmp_path):
+    posts = made_up_posts(spark, [(1, 3, 1, "great"), (2, 2, 1, "awful"), (1, 2, 1, "great"), (1, 2, 1, "great")])
+    batches = trend_tables.deliveries(posts, str(tmp_path / "batches"))
+    assert [sorted(row.id for row in batch.collect()) for batch in batches] == [[1, 1, 2], [1]]
