@@ -5,7 +5,7 @@ cut timestamps to milliseconds and split rows at embedded newlines on read. The
 here keep every value: null is written as an unquoted empty field and the empty string
 as ``""``; on read, only the unquoted empty field maps to null (the reader's null marker
 is a phrase between characters that Unicode keeps out of texts). Reads use a declared schema and multi-line parsing. Writes stay parallel, one
-file per partition.
+file or more per partition: a multi-line file is read by a single task, so files have a limit.
 """
 
 from __future__ import annotations
@@ -25,19 +25,22 @@ WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Rows of one file.
+ROWS_PER_FILE = 200_000
+
 NO_VALUE = "\ufdd0 no value \ufdd1"
 
 READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "nullValue": NO_VALUE, "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str, num_files: int | None = None) -> None:
-    """Write a new folder ``path`` of headered CSV files, one per partition.
+    """Write a new folder ``path`` of headered CSV files, each of up to ``ROWS_PER_FILE`` rows.
 
     ``num_files`` repartitions first (a shuffle) when a given number of parts is wanted.
     """
     if num_files is not None:
         df = df.repartition(num_files)
-    df.write.options(**WRITE_OPTIONS).csv(path)
+    df.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -54,6 +54,16 @@ def test_csv_export_round_trips(spark, odd_tables):
     assert rows_of(back.collect()) == rows_of(labelled.collect())
 
 
+def test_csv_files_do_not_grow_with_the_table(spark, scratch_dir, monkeypatch):
+    from postpulse.sources import csv
+
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 40)
+    path = os.path.join(scratch_dir, "csv_of_many_files")
+    csv.write_csv(spark.range(200).coalesce(1), path)
+    back = csv.read_csv(spark, path, spark.range(1).schema)
+    assert len(back.inputFiles()) == 5 and sorted(row.id for row in back.collect()) == list(range(200))
+
+
 def test_csv_round_trip_of_awkward_values(spark, scratch_dir):
     from postpulse.sources import csv
 
