@@ -63,11 +63,8 @@ def clean_text(text: Column | str, stop_words=()) -> Column:
 
 def split_words(text: Column | str) -> Column:
     """Maximal runs of non-white-space characters, in order; null for null text."""
-    text = _col(text)
-    trimmed = F.regexp_replace(text, "^" + WHITE_SPACE + "+|" + WHITE_SPACE + "+$", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, WHITE_SPACE + "+")
-    )
+    # One mention of the text: each further one would work out its expression again.
+    return F.array_remove(F.split(_col(text), WHITE_SPACE + "+"), "")
 
 
 def tokenize(text: Column | str) -> Column:

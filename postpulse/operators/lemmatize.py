@@ -14,7 +14,7 @@ import zlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import split_words
+from postpulse.functions.text import is_blank, split_words
 
 MAX_FORMS = 200000
 
@@ -44,5 +44,4 @@ def lemmatize_text(text: Column | str, lemmas: dict[str, str]) -> Column:
 
     Null, empty or white-space-only text gives null.
     """
-    words = split_words(text)
-    return F.when(F.size(words) > 0, F.array_join(lemmatize_words(words, lemmas), " "))
+    return F.when(~is_blank(text), F.array_join(lemmatize_words(split_words(text), lemmas), " "))

@@ -292,3 +292,13 @@ def test_large_lemma_table_matches_small(spark):
             assert r.large == "zzlemma7 " + " ".join(lemmas.get(w, w) for w in ["was", "here"])
         else:
             assert r.small == r.large, r.filtered_text
+
+
+def test_words_of_an_expression_work_it_out_once(spark):
+    """Cleaning a text is the costly part of splitting it, so the plan holds it only once."""
+    from postpulse.functions.text import clean_text, split_words
+
+    posts = spark.createDataFrame([(" Great\u2003day, @you! ",), ("",), (" \t",), (None,)], "text string")
+    words = posts.select(split_words(clean_text("text")).alias("words"))
+    assert words._jdf.queryExecution().optimizedPlan().toString().count("https?") == 1
+    assert [row.words for row in words.collect()] == [["great", "day"], [], [], None]
