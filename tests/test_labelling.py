@@ -172,6 +172,16 @@ def test_clean_text_edge_cases(spark):
     assert got == cases
 
 
+def test_clean_text_takes_two_passes(spark):
+    """Made-up texts in which URLs, mentions and gaps meet; one pass drops, the other one closes gaps."""
+    from postpulse.functions.text import clean_text
+
+    texts = ["@http://a.b c", "@bobhttps://a.b c", "@bobhttp c", "@@bob_1@eve", "@http:/a", "a@https://x@bob\u2003@bob", "a - b", " ,a,  b . ", "a ", "'", None]
+    cleaned = spark.createDataFrame([(t,) for t in texts], "t string").select("t", clean_text("t").alias("c"))
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 2
+    assert [r.c for r in cleaned.collect()] == [python_clean(t) for t in texts]
+
+
 def test_lemmatize(spark):
     from postpulse.operators.lemmatize import lemmatize_text
 
