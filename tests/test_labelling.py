@@ -191,6 +191,18 @@ def test_lemmatize(spark):
     assert got == ["i love it be tip", None, None, None, "unknown 42 слово"]
 
 
+def test_lemmatize_clean_text(spark):
+    """Clean texts get the same lemmas as by the general rule, and are split without a search for other white space."""
+    from postpulse.operators.lemmatize import lemmatize_clean_text, lemmatize_text
+
+    lemmas = {"loved": "love", "was": "be", "tips": "tip"}
+    df = spark.createDataFrame([("i loved it was tips",), ("",), (None,), ("unknown 42 слово",), ("tips",)], "t string")
+    got = df.select(lemmatize_clean_text("t", lemmas).alias("a"), lemmatize_text("t", lemmas).alias("b")).collect()
+    assert [r.a for r in got] == [r.b for r in got] == ["i love it be tip", None, None, "unknown 42 слово", "tip"]
+    plan = labelling.lemmatize_posts(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "White_Space}+" not in plan
+
+
 def test_lemmatize_posts_keeps_token_count(spark):
     rows = labelling.lemmatize_posts(spark, data_dir("odd")).collect()
     for r in rows:
