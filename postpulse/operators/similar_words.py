@@ -10,9 +10,11 @@ no vocabulary is held on one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.operators.components import written
+
 # Places before and after a word that belong to its surroundings.
 DISTANCE = 2
 # Occurrences added to each surrounding, so that those seen only once or twice prove little.
@@ -21,14 +23,19 @@ DOUBT = 1.0
 LEAST_OCCURRENCES = 5
 
 
-def surroundings(words: Column, distance: int = DISTANCE) -> Column:
-    """An entry ``word``, ``place``, ``neighbour`` for each word and each neighbour within ``distance``."""
-    places = [p for p in range(-distance, distance + 1) if p]
-    around = lambda word, i: F.transform(
-        F.array(*map(F.lit, places)),
-        lambda p: F.struct(word.alias("word"), p.alias("place"), F.when(i + p >= 0, F.get(words, i + p)).alias("neighbour")),
+def neighbour_counts(texts: DataFrame, words_col: str, distance: int = DISTANCE) -> DataFrame:
+    """``word``, ``place``, ``neighbour`` and how often, ``n``, for all words up to ``distance`` places apart.
+
+    Words are counted with those behind them only; the same counts tell what stands before a word.
+    """
+    words, places = F.col(words_col), range(1, distance + 1)
+    behind = [F.slice(words, F.lit(place + 1), F.size(words)) for place in places]
+    rows = texts.select(F.inline(F.arrays_zip(words, *behind))).toDF("word", *map(str, places))
+    entries = F.array(*[F.struct(F.lit(place).alias("place"), F.col(str(place)).alias("neighbour")) for place in places])
+    counts = written(
+        rows.select("word", F.inline(entries)).filter("neighbour is not null").groupBy("word", "place", "neighbour").agg(F.count("*").alias("n"))
     )
-    return F.filter(F.flatten(F.transform(words, around)), lambda s: s["neighbour"].isNotNull())
+    return counts.union(counts.select("neighbour", -F.col("place"), "word", "n"))
 
 
 def similar_words(texts: DataFrame, words_col: str, keywords: DataFrame, k: int = 10) -> DataFrame:
@@ -39,8 +46,9 @@ def similar_words(texts: DataFrame, words_col: str, keywords: DataFrame, k: int
     keywords. Words without any common surrounding have similarity 0 and fill up the list, the
     most frequent first.
     """
-    counts = texts.select(F.explode(words_col).alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
-    pairs = texts.select(F.inline(surroundings(F.col(words_col)))).groupBy("word", "place", "neighbour").agg(F.count("*").alias("n"))
+    # Both are read several times below, and far smaller than the texts.
+    counts = written(texts.select(F.explode(words_col).alias("word")).groupBy("word").agg(F.count("*").alias("occurrences")))
+    pairs = neighbour_counts(texts, words_col)
     surrounding = ["place", "neighbour"]
     # How often each surrounding holds any word, and a keyword of each group.
     every = pairs.groupBy(*surrounding).agg(F.sum("n").alias("all"))

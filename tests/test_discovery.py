@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.change_points import period_starts
 from postpulse.operators.latent_topics import learn_topics
-from postpulse.operators.similar_words import similar_words
+from postpulse.operators.similar_words import neighbour_counts, similar_words
 from postpulse.plans import discovery, reports, topics
 from postpulse.plans.labelling import lemmatize_posts
 
@@ -77,6 +77,23 @@ def test_words_in_the_surroundings_of_keywords_are_suggested(spark):
     assert sorted(r.word for r in few) == ["brew", "mokka", "pour", "sweet", "warm"]
 
 
+def test_suggestions_come_from_written_counts(spark):
+    """Made-up texts; no step of the result reads them again."""
+    words = F.array(F.lit("hot"), F.when(F.col("id") % 2 == 1, "tea").otherwise("cocoa"), F.lit("now"))
+    keywords = spark.createDataFrame([("drinks", "tea")], "group string, word string")
+    got = similar_words(spark.range(100).select(words.alias("words")), "words", keywords)
+    assert [r.word for r in got.orderBy("rank").collect()] == ["cocoa", "hot", "now"]
+    assert "Range (" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_neighbour_counts(spark):
+    """Each pair of near words is found from both sides."""
+    texts = [["a", "b", "a", "c"], ["a", "b"], ["c"], [], None]
+    want = Counter((t[i], j - i, t[j]) for t in texts if t for i in range(len(t)) for j in range(len(t)) if 0 < abs(i - j) <= 2)
+    got = neighbour_counts(spark.createDataFrame([(t,) for t in texts], "words array<string>"), "words").collect()
+    assert {(r.word, r.place, r.neighbour): r.n for r in got} == want and len(got) == len(want)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_suggested_keywords(spark, folder):
     got = discovery.suggest_topic_keywords(spark, data_dir(folder)).collect()
