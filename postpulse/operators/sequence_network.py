@@ -49,31 +49,37 @@ def _first_weights(seed: int) -> np.ndarray:
     return weights
 
 
-def _sums(groups: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """The sum of the rows of ``values`` for each of ``n`` groups."""
-    return np.stack([np.bincount(groups, column, n) for column in values.T], axis=1)
-
-
 class _Reading:
-    """The network's pass over some sequences, kept for the gradients."""
+    """The network's pass over some sequences, kept for the gradients.
+
+    It goes through all words once for each number of the state, so that what it looks up stays in the processor's cache.
+    """
 
-    def __init__(self, weights: np.ndarray, sequences: list[np.ndarray]):
-        self.embeddings, fading, self.output, bias = _layers(weights)
-        lengths = np.array([len(s) for s in sequences], dtype=np.int64)
-        self.words = np.concatenate([np.empty(0, np.int64), *sequences]).astype(np.int64)
+    def __init__(self, weights: np.ndarray, sequences: pa.ListArray | list[np.ndarray]):
+        if not isinstance(sequences, pa.ListArray):
+            sequences = pa.array(sequences, pa.list_(pa.int32()))
+        embeddings, fading, self.output, bias = _layers(weights)
+        lengths = sequences.value_lengths().to_numpy()
+        # As the type that numpy indexes with, which spares a conversion at each look-up.
+        self.words = sequences.flatten().to_numpy().astype(np.intp)
         self.owner = np.repeat(np.arange(len(lengths)), lengths)
-        self.words_after = (np.cumsum(lengths)[self.owner] - 1 - np.arange(len(self.owner)))[:, None]
+        self.words_after = np.cumsum(lengths, dtype=np.intp)[self.owner] - 1 - np.arange(len(self.owner))
         self.kept = 1 / (1 + np.exp(-fading))
-        self.left = self.kept**self.words_after
-        self.state = np.tanh(_sums(self.owner, self.embeddings[self.words] * self.left, len(lengths)))
+        self.left = self.kept[:, None] ** np.arange(lengths.max(initial=0))
+        self.added = [e[self.words] * left[self.words_after] for e, left in zip(np.ascontiguousarray(embeddings.T), self.left)]
+        self.state = np.tanh(np.stack([np.bincount(self.owner, added, len(lengths)) for added in self.added], axis=1))
         self.probability = 1 / (1 + np.exp(-(self.state @ self.output + bias)))
 
     def gradient(self, labels: np.ndarray) -> np.ndarray:
         """How the summed log loss changes with each weight."""
         error = self.probability - labels
-        reached = (error[:, None] * self.output * (1 - self.state**2))[self.owner] * self.left
-        fading = (reached * self.embeddings[self.words] * self.words_after).sum(axis=0) * (1 - self.kept)
-        return np.concatenate([_sums(self.words, reached, EMBEDDINGS).ravel(), fading, self.state.T @ error, [error.sum()]])
+        changes = error[:, None] * self.output * (1 - self.state**2)
+        embeddings, fading = np.empty((EMBEDDINGS, STATE)), np.empty(STATE)
+        for i, change in enumerate(np.ascontiguousarray(changes.T)):
+            reached = change[self.owner]
+            fading[i] = (reached * self.added[i] * self.words_after).sum() * (1 - self.kept[i])
+            embeddings[:, i] = np.bincount(self.words, reached * self.left[i][self.words_after], EMBEDDINGS)
+        return np.concatenate([embeddings.ravel(), fading, self.state.T @ error, [error.sum()]])
 
 
 def _summed_gradient(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
@@ -83,8 +89,7 @@ def _summed_gradient(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(shared.value))
         for batch in batches:
-            sequences = batch.column("sequence").to_numpy(zero_copy_only=False)
-            total += _Reading(shared.value, sequences).gradient(batch.column("label").to_numpy())
+            total += _Reading(shared.value, batch.column("sequence")).gradient(batch.column("label").to_numpy())
         moved = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"weight": pa.array(moved, pa.int32()), "gradient": total[moved]})
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from postpulse.operators import sequence_network as network
@@ -29,6 +30,17 @@ def test_gradient_matches_differences():
         assert abs((loss(weights + step) - loss(weights - step)) / 2e-5 - gradient[i]) < 1e-6
 
 
+def test_arrow_lists_are_read_as_they_are():
+    """Sequences in the form in which Spark hands them to a task, also as a part of a longer batch."""
+    draw = np.random.default_rng(6)
+    weights = network._first_weights(1)
+    sequences = [draw.integers(0, network.EMBEDDINGS, n).astype(np.int32) for n in (3, 0, 7, 1, 0)]
+    batch, labels = pa.array(sequences, pa.list_(pa.int32())), np.array([1.0, 0.0, 1.0, 0.0, 1.0])
+    for some in (slice(0, 5), slice(1, 4), slice(4, 5), slice(0, 0)):
+        want = network._Reading(weights, sequences[some]).gradient(labels[some])
+        assert np.array_equal(network._Reading(weights, batch[some]).gradient(labels[some]), want)
+
+
 def made_up_examples(spark, n=600):
     """Made-up word lists with one good and one bad word; the later one decides, so that only order tells."""
     draw = random.Random(2)
